@@ -134,8 +134,8 @@ def scorable_trigrams(trigrams: DataFrame, bigrams: DataFrame, unigrams: DataFra
             .select("w1", "w2", "w3", "cnt"))
 
 
-def unscorable_trigrams(trigrams: DataFrame, bigrams: DataFrame, unigrams: DataFrame) -> DataFrame:
-    """Triples that get no score, with a flag for each missing count."""
+def unscorable_flags(trigrams: DataFrame, bigrams: DataFrame, unigrams: DataFrame) -> DataFrame:
+    """Every triple with a flag for each count it lacks."""
     prefix = bigrams.select("w1", "w2", F.lit(True).alias("_p"))
     suffix = bigrams.select(F.col("w1").alias("w2"), F.col("w2").alias("w3"),
                             F.lit(True).alias("_s"))
@@ -150,6 +150,12 @@ def unscorable_trigrams(trigrams: DataFrame, bigrams: DataFrame, unigrams: DataF
                        F.col("_s").isNull().alias("no_suffix"),
                        F.col("_m").isNull().alias("no_w2"),
                        F.col("_l").isNull().alias("no_w3")))
+    return flagged
+
+
+def unscorable_trigrams(trigrams: DataFrame, bigrams: DataFrame, unigrams: DataFrame) -> DataFrame:
+    """Triples that get no score, with a flag for each missing count."""
+    flagged = unscorable_flags(trigrams, bigrams, unigrams)
     return flagged.where(F.col("no_prefix") | F.col("no_suffix") | F.col("no_w2") | F.col("no_w3"))
 
 
@@ -159,12 +165,16 @@ def interpolation_weights(evidence: DataFrame) -> DataFrame:
             .withColumn("k3", interpolation_weight(F.col("n3"))))
 
 
-def score_trigrams(evidence: DataFrame) -> DataFrame:
-    """``(w1, w2, w3, prob)``; triples with a zero denominator get no row."""
+def with_score(evidence: DataFrame) -> DataFrame:
+    """Evidence rows plus ``prob``; rows with a zero denominator are dropped."""
     prob = interpolated_score(F.col("n3"), F.col("c2"), F.col("n2"), F.col("c1"),
                               F.col("n1"), F.col("c0"))
-    return (evidence.select("w1", "w2", "w3", prob.alias("prob"))
-            .where(F.col("prob").isNotNull()))
+    return evidence.withColumn("prob", prob).where(F.col("prob").isNotNull())
+
+
+def score_trigrams(evidence: DataFrame) -> DataFrame:
+    """``(w1, w2, w3, prob)``; triples with a zero denominator get no row."""
+    return with_score(evidence).select("w1", "w2", "w3", "prob")
 
 
 def format_scores(scores: DataFrame) -> DataFrame:

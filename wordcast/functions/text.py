@@ -27,11 +27,6 @@ YEAR_PATTERN = r"\A[0-9]+\z"
 WORD_RUN_PATTERN = "[^ \t\r\n]+"
 
 
-def line_fields(value: Column) -> Column:
-    """Tab-separated fields of a corpus line, trailing empty fields kept."""
-    return F.split(value, FIELD_SEPARATOR, -1)
-
-
 def ngram_tokens(ngram: Column) -> Column:
     """Words of an n-gram: split on single spaces, empty pieces dropped.
 

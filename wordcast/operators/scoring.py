@@ -2,14 +2,14 @@
 
 Two equivalent routes put the six counts of a triple on one row:
 
-* the **direct** route (:func:`trigram_evidence`) joins the triple counts to
-  the pair counts twice and to the word counts twice.  It is what the model
-  build uses: the first join is keyed by ``(w2, w3)`` and the second by
-  ``(w1, w2)``, so the result comes out hash-partitioned by the context and
-  the ranking window after it needs no further shuffle.  The word-count
-  joins are left to adaptive execution, which turns them into broadcast hash
-  joins when the measured vocabulary is small and keeps sort-merge joins
-  otherwise.
+* the **direct** route (:func:`trigram_evidence`) first puts the word
+  counts of both words on each pair (the pair table is smaller than the
+  triple table), then joins the triple counts to that table on ``(w2, w3)``
+  and to the pair counts on ``(w1, w2)``.  The last join is keyed by the
+  context, so the result comes out hash-partitioned by ``(w1, w2)`` and the
+  ranking window after it needs no further shuffle.  Join strategies are
+  left to adaptive execution, which turns a join into a broadcast hash join
+  only when the measured size of a side is below the broadcast threshold.
 * the **staged** route expands each triple into its two pairs
   (:func:`trigram_pairs`), joins them to pair counts (:func:`join_pair_counts`)
   and gathers the two pair counts back per triple
@@ -95,21 +95,32 @@ def with_corpus_total(rows: DataFrame, c0: Column) -> DataFrame:
     return rows.withColumn("c0", c0)
 
 
+def suffix_evidence(bigrams: DataFrame, unigrams: DataFrame) -> DataFrame:
+    """``(w2, w3, n2, c1, n1)`` for every pair whose two words have counts.
+
+    n2, c1 and n1 depend only on the last two words of a triple, so they are
+    joined once per pair instead of once per triple.
+    """
+    suffix = bigrams.select(F.col("w1").alias("w2"), F.col("w2").alias("w3"),
+                            F.col("cnt").alias("n2"))
+    return attach_word_counts(suffix, unigrams)
+
+
 def trigram_evidence(trigrams: DataFrame, bigrams: DataFrame, unigrams: DataFrame,
                      c0: Column | None = None) -> DataFrame:
     """The six counts of every scorable triple (direct route).
 
     A triple is scorable when (w1, w2) and (w2, w3) have pair counts and w2
-    and w3 have word counts; w1 needs no word count.
+    and w3 have word counts; w1 needs no word count.  The triple table, the
+    largest, takes part in two joins only: one with the pair table carrying
+    the counts of its last two words, keyed by (w2, w3), and one with the pair
+    counts of its context, keyed by (w1, w2).
     """
     c0 = corpus_total_column(unigrams) if c0 is None else c0
-    suffix = bigrams.select(F.col("w1").alias("w2"), F.col("w2").alias("w3"),
-                            F.col("cnt").alias("n2"))
     prefix = bigrams.select("w1", "w2", F.col("cnt").alias("c2"))
     rows = (trigrams.select("w1", "w2", "w3", F.col("cnt").alias("n3"))
-            .join(suffix, ["w2", "w3"], "inner")
+            .join(suffix_evidence(bigrams, unigrams), ["w2", "w3"], "inner")
             .join(prefix, ["w1", "w2"], "inner"))
-    rows = attach_word_counts(rows, unigrams)
     return with_corpus_total(rows, c0).select(*EVIDENCE_COLUMNS)
 
 

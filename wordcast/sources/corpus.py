@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordcast import schemas
-from wordcast.functions.text import COUNT_PATTERN, YEAR_PATTERN, line_fields
+from wordcast.functions.text import COUNT_PATTERN, FIELD_SEPARATOR, YEAR_PATTERN
 
 # Reasons a line cannot be read as a record.
 REASON_NULL = "null"        # the value is null
@@ -56,17 +56,27 @@ def read_corpus_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.CORPUS_LINES).parquet(path)
 
 
-def _count_field(value: Column) -> Column:
-    return F.get(line_fields(value), 2)
+def _field(value: Column, index: int) -> Column:
+    """Field ``index`` (0-based) of a tab-separated line.
+
+    ``substring_index`` works on the UTF-8 bytes without decoding the line or
+    building an array, so repeating it in several predicates stays cheap.
+    """
+    head = F.substring_index(value, FIELD_SEPARATOR, index + 1)
+    return head if index == 0 else F.substring_index(head, FIELD_SEPARATOR, -1)
+
+
+def _has_three_fields(value: Column) -> Column:
+    # Fewer than two tabs leave the line unchanged by the cut at the 2nd tab.
+    return F.substring_index(value, FIELD_SEPARATOR, 2) != value
 
 
 def line_problem(value: Column) -> Column:
     """Why a line is bad ('null', 'fields', 'count'), or null for a good line."""
-    fields = line_fields(value)
-    count_field = F.get(fields, 2)
+    count_field = _field(value, 2)
     count_ok = count_field.rlike(COUNT_PATTERN) & count_field.try_cast("long").isNotNull()
     return (F.when(value.isNull(), F.lit(REASON_NULL))
-            .when(F.size(fields) < 3, F.lit(REASON_FIELDS))
+            .when(~_has_three_fields(value), F.lit(REASON_FIELDS))
             .when(~count_ok, F.lit(REASON_COUNT)))
 
 
@@ -77,19 +87,16 @@ def parse_lines(lines: DataFrame, n: int | None = None, strict: bool = False) ->
     task fails the job with an error naming its key, so a build on unclean
     input produces no output at all.
     """
-    fields = line_fields(F.col("value"))
-    ngram = F.get(fields, 0)
-    year_field = F.get(fields, 1)
-    count_field = F.get(fields, 2)
-    problem = line_problem(F.col("value"))
+    value = F.col("value")
+    year_field = _field(value, 1)
     year = F.when(year_field.rlike(YEAR_PATTERN), year_field.try_cast("int"))
     records = lines.select(
         *([F.lit(n).cast("int").alias("n")] if n is not None else [F.col("n")]),
         F.col("key"),
-        problem.alias("_problem"),
-        ngram.alias("ngram"),
+        line_problem(value).alias("_problem"),
+        _field(value, 0).alias("ngram"),
         year.alias("year"),
-        count_field.try_cast("long").alias("match_count"),
+        _field(value, 2).try_cast("long").alias("match_count"),
     )
     if strict:
         checked = F.when(

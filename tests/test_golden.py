@@ -8,10 +8,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from golden import C0, EXPECTED_MODEL, WORD_COUNTS, golden_folder, line, write_corpus
+from golden import (C0, EXPECTED_MODEL, GRAM1, GRAM2, GRAM3, WORD_COUNTS, golden_folder, line,
+                    write_corpus)
 from wordcast.operators import scoring
 from wordcast.plans import counting, evidence, jobs, model
+from wordcast.plans.build import write_model_build
 from wordcast.plans.model import corpus_count_tables
+from wordcast.plans.resumable import stage_folders
+from wordcast.sources import storage
 from wordcast.sources.corpus import CorpusTables
 
 
@@ -34,7 +38,7 @@ def test_pair_and_triple_counts(spark, golden):
 
 
 def test_model_scores_and_ranks(spark, golden):
-    rows = model.build_next_word_model(spark, golden).collect()
+    rows = model.model_of_folder(spark, golden).collect()
     got = {(r.w1, r.w2, r.w3): (round(r.prob, 6), r.rank) for r in rows}
     assert got == {k: (v[5], v[6]) for k, v in EXPECTED_MODEL.items()}
 
@@ -46,7 +50,7 @@ def test_evidence_counts(spark, golden):
 
 
 def test_scores_do_not_sum_to_one(spark, golden):
-    total = sum(r.prob for r in model.build_next_word_model(spark, golden).collect()
+    total = sum(r.prob for r in model.model_of_folder(spark, golden).collect()
                 if (r.w1, r.w2) == ("a", "b"))
     assert abs(total - 0.852202) < 1e-5
 
@@ -71,7 +75,7 @@ def test_text_listing_orders(spark, golden):
 
 
 def test_rescore_from_stored_files_equals_build(spark, golden):
-    built = sorted(model.build_next_word_model(spark, golden).collect())
+    built = sorted(model.model_of_folder(spark, golden).collect())
     rescored = sorted(jobs.rescore_from_stored_counts(spark, golden).collect())
     assert [(r.w1, r.w2, r.w3, r.rank) for r in built] == \
         [(r.w1, r.w2, r.w3, r.rank) for r in rescored]
@@ -135,7 +139,7 @@ def test_counts_beyond_32_bits_survive_text_round_trip(spark, tmp_path):
 
 def test_empty_corpora_give_an_empty_model(spark, tmp_path):
     folder = write_corpus(spark, str(tmp_path), {1: [], 2: [], 3: []})
-    result = model.build_next_word_model(spark, folder)
+    result = model.model_of_folder(spark, folder)
     assert result.columns == ["w1", "w2", "w3", "prob", "rank"]
     assert result.count() == 0
     assert counting.corpus_total(spark, folder).first().c0 == 0
@@ -180,3 +184,19 @@ def test_star_lines_and_short_records(spark, golden):
 
 def test_line_helper_format():
     assert line("a b", 2000, 4) == "a b\t2000\t4\t1\t1"
+
+
+
+def test_whole_build_writes_counts_listing_and_line_report(spark, tmp_path):
+    # One made-up unreadable line in the 3-gram corpus.
+    folder = write_corpus(spark, str(tmp_path / "corpus"), {1: GRAM1, 2: GRAM2, 3: GRAM3},
+                          {3: ["a b c\t2000\tn/a"]})
+    root = str(tmp_path / "build")
+    result = write_model_build(spark, CorpusTables.in_folder(folder), root)
+    assert {(r.w1, r.w2, r.w3): r.rank for r in result.collect()} == \
+        {k: v[6] for k, v in EXPECTED_MODEL.items()}
+    done = stage_folders(spark, root)
+    assert spark.read.parquet(done["words"]).count() == len(WORD_COUNTS)
+    assert len([n for n in os.listdir(done["listing"]) if n.startswith("part-")]) == 1
+    report = spark.read.parquet(storage.complete_attempt(spark, os.path.join(root, "line_check")))
+    assert {r.n: r.bad for r in report.collect()} == {1: 0, 2: 0, 3: 1}

@@ -21,7 +21,7 @@ def folder():
 
 
 def test_model_plan(spark, folder, capsys):
-    df = model.build_next_word_model(spark, folder)
+    df = model.model_of_folder(spark, folder)
     df.collect()
     # After execution the plan shows the adaptive final plan.
     plan = _plan(df, capsys)

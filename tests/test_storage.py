@@ -74,7 +74,7 @@ def test_resumed_build_equals_uninterrupted_build(spark, golden, tmp_path, stop_
     computed = {}
     result = build_model_resumable(spark, tables, root,
                                    on_stage_done=lambda s, f, c: computed.__setitem__(s, c))
-    assert _model_rows(result) == _model_rows(model.build_next_word_model(spark, golden))
+    assert _model_rows(result) == _model_rows(model.model_of_folder(spark, golden))
     assert computed[stop_stage] is False and computed["listing"] is True
     done = stage_folders(spark, root)
     assert all(done.values()) and "partial" not in done["listing"]
@@ -93,14 +93,14 @@ def test_incremental_updates_equal_full_rebuild(spark, tmp_path):
     assert not incremental.update_model(spark, counts_root, model_root, batch, "b1")
     assert not incremental.upsert_counts(spark, counts_root, batch, "b1")
     assert _model_rows(incremental.read_model(spark, model_root)) == \
-        _model_rows(model.build_next_word_model(spark, folder))
+        _model_rows(model.model_of_folder(spark, folder))
     assert len(EXPECTED_MODEL) == incremental.read_model(spark, model_root).count()
 
 
 def test_single_file_listing(spark, golden, tmp_path):
     out = str(tmp_path / "listing")
     order = [F.col("w1"), F.col("w2"), F.col("rank")]
-    text_tables.write_listing(model.build_next_word_model(spark, golden), order, out,
+    text_tables.write_listing(model.model_of_folder(spark, golden), order, out,
                               single_file=True)
     parts = [n for n in os.listdir(out) if n.startswith("part-")]
     assert len(parts) == 1

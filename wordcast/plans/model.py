@@ -69,6 +69,7 @@ def next_word_model(counts: CountTables) -> DataFrame:
 
 
 def model_of_folder(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """The ranked model of the corpora in ``folder``, as one lazy plan."""
     return next_word_model(corpus_count_tables(spark, CorpusTables.in_folder(folder), strict))
 
 
@@ -76,11 +77,6 @@ def model_of_folder(spark: SparkSession, folder: str, strict: bool = False) -> D
 # Queries over a folder holding gram1_lines, gram2_lines and gram3_lines.
 # ---------------------------------------------------------------------------
 
-def build_next_word_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every observed triple and rank next words per two-word context."""
-    return model_of_folder(spark, folder)
-
-
 def top_next_words(spark: SparkSession, folder: str) -> DataFrame:
     """The five most likely next words of every context."""
     return ranking.top_next_words(model_of_folder(spark, folder), 5)
@@ -96,8 +92,6 @@ def model_by_text_order(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.model_by_text_order(model_of_folder(spark, folder))
 
 
-BUILD_NEXT_WORD_MODEL_SQL = f"WITH {MODEL_CTE} SELECT w1, w2, w3, prob, rank FROM model"
-
 TOP_NEXT_WORDS_SQL = (f"WITH {MODEL_CTE} SELECT w1, w2, rank, w3, prob FROM model "
                       "WHERE rank <= 5")
 

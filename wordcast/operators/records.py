@@ -77,6 +77,29 @@ def records_from_text(documents: DataFrame, n: int, weight=None) -> DataFrame:
                         F.lit(None).cast("int").alias("year"), "match_count")
 
 
+def records_from_text_all(documents: DataFrame, sizes=(1, 2, 3), weight=None) -> DataFrame:
+    """Records of every n in ``sizes`` from one pass over the text.
+
+    Each word position yields up to one record per n (fewer near the end of
+    a document), so the documents are tokenised and exploded once.
+    """
+    weight = F.lit(1).cast("long") if weight is None else weight.cast("long")
+    tokenised = documents.where(F.col("text").isNotNull()).select(
+        "doc_id", weight.alias("match_count"), whitespace_tokens(F.col("text")).alias("_t"))
+    exploded = tokenised.select("doc_id", "match_count", "_t",
+                                F.posexplode("_t").alias("pos", "_w"))
+    candidates = []
+    for n in sizes:
+        words = [F.get(F.col("_t"), F.col("pos") + i) for i in range(n)]
+        candidates.append(F.when(words[-1].isNotNull(), F.struct(
+            F.lit(n).cast("int").alias("n"), F.concat_ws(" ", *words).alias("ngram"))))
+    grams = F.filter(F.array(*candidates), lambda g: g.isNotNull())
+    return (exploded.select("doc_id", F.col("pos").cast("int").alias("pos"), "match_count",
+                            F.inline(grams))
+            .select("doc_id", "n", "pos", "ngram", F.lit(None).cast("int").alias("year"),
+                    "match_count"))
+
+
 def document_weight() -> "F.Column":
     """Record weight used for documents: 1 + doc_id mod 3.
 

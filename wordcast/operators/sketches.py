@@ -53,11 +53,9 @@ def approx_distinct(keys: list[str], lg_k: int = HLL_LG_K) -> Column:
 def _misra_gries(k: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
-        total = 0
         for batch in batches:
             if batch.empty:
                 continue
-            total += int(batch["weight"].sum())
             grouped = batch.groupby("item", sort=False)["weight"].sum()
             counters = counters.add(grouped, fill_value=0).astype("int64")
             if len(counters) > k:
@@ -65,12 +63,8 @@ def _misra_gries(k: int):
                 # ones that fall to zero: at most k counters survive.
                 cut = counters.nlargest(k + 1).iloc[-1]
                 counters = counters[counters > cut] - cut
-        rows = pd.DataFrame({"item": counters.index.astype(object),
-                             "est": counters.values.astype("int64"),
-                             "total": pd.Series([0] * len(counters), dtype="int64")})
-        rows = pd.concat([rows, pd.DataFrame({"item": [None], "est": [0], "total": [total]})],
-                         ignore_index=True)
-        yield rows
+        yield pd.DataFrame({"item": counters.index.astype(object),
+                            "est": counters.values.astype("int64")})
     return summarise
 
 
@@ -84,10 +78,12 @@ def heavy_hitters(items: DataFrame, item: str, weight: str, min_share: float,
     """
     pairs = items.select(F.col(item).cast("string").alias("item"),
                          F.col(weight).cast("long").alias("weight"))
-    summaries = pairs.mapInPandas(_misra_gries(k), "item string, est long, total long")
-    total = summaries.agg(F.sum("total")).scalar()
-    merged = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(
+    summaries = pairs.mapInPandas(_misra_gries(k), "item string, est long")
+    merged = summaries.groupBy("item").agg(
         F.sum("est").alias("est"))
+    # The total weight comes from a plain sum over the input, so the Python
+    # summaries are computed once, for the merged counters only.
+    total = pairs.agg(F.sum("weight")).scalar()
     threshold = total.cast("double") * F.lit(min_share - 0.5 / (k + 1))
     return (merged.where((F.col("est") > 0) & (F.col("est") >= threshold))
             .select(F.col("item"), F.col("est").cast("double").alias("est_cnt")))

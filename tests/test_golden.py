@@ -200,3 +200,14 @@ def test_whole_build_writes_counts_listing_and_line_report(spark, tmp_path):
     assert len([n for n in os.listdir(done["listing"]) if n.startswith("part-")]) == 1
     report = spark.read.parquet(storage.complete_attempt(spark, os.path.join(root, "line_check")))
     assert {r.n: r.bad for r in report.collect()} == {1: 0, 2: 0, 3: 1}
+
+
+def test_strict_whole_build_leaves_no_model(spark, tmp_path):
+    # One made-up unreadable line in the 2-gram corpus.
+    folder = write_corpus(spark, str(tmp_path / "corpus"), {1: GRAM1, 2: GRAM2, 3: GRAM3},
+                          {2: ["a b\t2000"]})
+    root = str(tmp_path / "build")
+    with pytest.raises(PySparkException, match="bad corpus line: key 2012"):
+        write_model_build(spark, CorpusTables.in_folder(folder), root, strict=True)
+    done = stage_folders(spark, root)
+    assert done["model"] is None and done["listing"] is None and done["pairs"] is None

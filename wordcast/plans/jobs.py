@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordcast import schemas
 from wordcast.functions.scoring import rounded_score
 from wordcast.operators import ranking, scoring
 from wordcast.operators.counts import ngram_counts, word_counts
@@ -64,6 +65,16 @@ class ChainFolders:
     def listing(self) -> str:
         return f"{self.root}/listing"
 
+    @property
+    def model(self) -> str:
+        """The ranked model with full-precision scores, as Parquet."""
+        return f"{self.root}/model"
+
+    @property
+    def exact_scores(self) -> str:
+        """Full-precision scores, as Parquet."""
+        return f"{self.root}/exact_scores"
+
 
 def _new_chain(spark: SparkSession, name: str) -> ChainFolders:
     return ChainFolders(new_work_dir(spark, name))
@@ -102,8 +113,14 @@ def stored_scores(spark: SparkSession, words_path: str, triples_path: str,
 
 
 def score_step(spark: SparkSession, chain: ChainFolders) -> DataFrame:
-    """Step 5: score from stored files and write the score table."""
-    scores = stored_scores(spark, chain.words, chain.triples, chain.pair_counts)
+    """Step 5: score from stored files and write the score table.
+
+    The scores are computed once and stored at full precision; the text
+    table and the returned rows are both read from that copy.
+    """
+    stored_scores(spark, chain.words, chain.triples, chain.pair_counts) \
+        .write.mode("errorifexists").parquet(chain.exact_scores)
+    scores = spark.read.schema(schemas.SCORES).parquet(chain.exact_scores)
     text_tables.write_scores(scores, chain.scores)
     return scores
 
@@ -134,7 +151,9 @@ def rescore(spark: SparkSession, chain: ChainFolders, single_file: bool = True)
     """Steps 5 and 6 from stored tables; returns the ranked model
     ``(w1, w2, w3, prob, rank)`` and writes the listing."""
     scores = stored_scores(spark, chain.words, chain.triples, chain.pair_counts)
-    model = ranking.rank_next_words(scores).select("w1", "w2", "w3", "prob", "rank")
+    ranking.rank_next_words(scores).select("w1", "w2", "w3", "prob", "rank") \
+        .write.mode("errorifexists").parquet(chain.model)
+    model = spark.read.schema(schemas.MODEL).parquet(chain.model)
     text_tables.write_listing(model, listing_order(), chain.listing, single_file=single_file)
     return model
 

@@ -10,7 +10,8 @@ from wordcast.operators import records as record_ops
 from wordcast.operators import scoring
 from wordcast.operators.counts import bigram_counts, trigram_counts, word_counts
 from wordcast.plans.evidence import PAIR_COUNTS_CTE
-from wordcast.plans.model import CountTables, build_count_tables, corpus_count_tables
+from wordcast.plans.model import (CountTables, build_count_tables, corpus_count_tables,
+                                  next_word_model)
 from wordcast.plans.model_sql import COUNT_TABLES_CTE, MODEL_CTE
 from wordcast.sources import corpus
 from wordcast.sources.corpus import CorpusTables
@@ -58,6 +59,46 @@ def context_score_mass(spark: SparkSession, folder: str) -> DataFrame:
                  F.sum("prob").alias("mass"), F.max("prob").alias("top_prob")))
 
 
+def model_coverage_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year of the 3-gram corpus: occurrences, and how many of them the
+    model scores (the triple itself) or at least knows the context of.
+
+    Shows how far a model built on the whole corpus reaches into each period.
+    """
+    tables = CorpusTables.in_folder(folder)
+    model = next_word_model(_counts(spark, folder))
+    triples = record_ops.ngram_prefix(corpus.read_records(spark, tables.gram3, 3), 3,
+                                      keep_year=True)
+    scored = model.select("w1", "w2", "w3", F.lit(True).alias("_scored"))
+    contexts = model.select("w1", "w2").distinct().withColumn("_known", F.lit(True))
+    joined = (triples.join(scored, ["w1", "w2", "w3"], "left")
+              .join(contexts, ["w1", "w2"], "left"))
+    zero = F.lit(0).cast("long")
+    return (joined.groupBy("year")
+            .agg(F.sum("match_count").cast("long").alias("occurrences"),
+                 F.coalesce(F.sum(F.when(F.col("_scored"), F.col("match_count"))), zero)
+                 .cast("long").alias("scored"),
+                 F.coalesce(F.sum(F.when(F.col("_known"), F.col("match_count"))), zero)
+                 .cast("long").alias("known_context"))
+            .withColumn("scored_share", F.when(F.col("occurrences") != 0,
+                                               F.col("scored") / F.col("occurrences"))))
+
+
+def word_case_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of the 1-gram corpus that occur in several letter cases.
+
+    One row per lower-cased form with more than one spelling: the number of
+    spellings, their total count and the most frequent spelling (ties by
+    text), to judge whether folding case would merge much evidence.
+    """
+    words = _counts(spark, folder).unigrams.withColumn("folded", F.lower("w"))
+    return (words.groupBy("folded")
+            .agg(F.count(F.lit(1)).alias("spellings"),
+                 F.sum("cnt").cast("long").alias("cnt"),
+                 F.max_by("w", F.struct(F.col("cnt"), F.col("w"))).alias("top_spelling"))
+            .where(F.col("spellings") > 1))
+
+
 def _row_count(df: DataFrame):
     return df.agg(F.count(F.lit(1))).scalar()
 
@@ -150,3 +191,25 @@ FROM (
     UNION ALL SELECT 'scores', o3 + pc, o3 + pc, sc FROM n
     UNION ALL SELECT 'model', sc, sc, sc FROM n
 )"""
+
+MODEL_COVERAGE_BY_YEAR_SQL = f"""WITH {MODEL_CTE},
+contexts AS (SELECT DISTINCT w1, w2 FROM model),
+joined AS (
+    SELECT p.year, p.match_count,
+           EXISTS (SELECT 1 FROM model m WHERE m.w1 = p.w1 AND m.w2 = p.w2 AND m.w3 = p.w3)
+               AS scored,
+           EXISTS (SELECT 1 FROM contexts c WHERE c.w1 = p.w1 AND c.w2 = p.w2) AS known
+    FROM trigram_prefixes p
+)
+SELECT year, CAST(sum(match_count) AS BIGINT) AS occurrences,
+       CAST(coalesce(sum(CASE WHEN scored THEN match_count END), 0) AS BIGINT) AS scored,
+       CAST(coalesce(sum(CASE WHEN known THEN match_count END), 0) AS BIGINT) AS known_context,
+       CASE WHEN sum(match_count) <> 0
+            THEN coalesce(sum(CASE WHEN scored THEN match_count END), 0) / sum(match_count)
+       END AS scored_share
+FROM joined GROUP BY year"""
+
+WORD_CASE_VARIANTS_SQL = f"""WITH {COUNT_TABLES_CTE}
+SELECT lower(w) AS folded, CAST(count(*) AS BIGINT) AS spellings, CAST(sum(cnt) AS BIGINT) AS cnt,
+       arg_max(w, (cnt, w)) AS top_spelling
+FROM unigrams GROUP BY lower(w) HAVING count(*) > 1"""

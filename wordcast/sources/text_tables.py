@@ -33,13 +33,18 @@ def _tab(*parts: Column) -> Column:
     return F.concat_ws("\t", *parts)
 
 
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Plain text lines ``(value)`` of files or folders, no quoting or parsing."""
+    return spark.read.text(paths)
+
+
 def _write_lines(lines: DataFrame, path: str) -> None:
     lines.write.mode("errorifexists").text(path)
 
 
 def _split_line(spark: SparkSession, path: str) -> DataFrame:
     """``(key_words, value)`` of each line: the parts before and after the tab."""
-    raw = spark.read.text(path)
+    raw = read_lines(spark, path)
     parts = F.split(F.col("value"), "\t", 2)
     return raw.select(F.split(F.get(parts, 0), " ", -1).alias("_words"),
                       F.get(parts, 1).alias("_value"))

@@ -211,3 +211,20 @@ def test_strict_whole_build_leaves_no_model(spark, tmp_path):
         write_model_build(spark, CorpusTables.in_folder(folder), root, strict=True)
     done = stage_folders(spark, root)
     assert done["model"] is None and done["listing"] is None and done["pairs"] is None
+
+
+def test_records_from_text_single_pass_equals_per_length(spark):
+    from wordcast.operators.records import (document_weight, records_from_text,
+                                            records_from_text_all)
+    # Made-up documents: line breaks and tabs, a short one, an empty and a null one.
+    docs = spark.createDataFrame(
+        [(1, "a b\nc\td  e"), (2, "x"), (3, ""), (4, None), (5, '" שלום, עולם')],
+        "doc_id long, text string")
+    one_pass = sorted(map(tuple, records_from_text_all(docs, (1, 2, 3), document_weight())
+                          .collect()))
+    per_n = sorted(tuple(r) for n in (1, 2, 3)
+                   for r in records_from_text(docs, n, document_weight()).collect())
+    assert one_pass == per_n
+    trigrams = [r[3] for r in one_pass if r[1] == 3]
+    assert sorted(trigrams) == ['" שלום, עולם', "a b c", "b c d", "c d e"]
+    assert {r[5] for r in one_pass if r[0] == 1} == {2}

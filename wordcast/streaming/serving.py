@@ -21,7 +21,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordcast import schemas
 from wordcast.functions.text import TOTAL_WORD, ngram_tokens
-from wordcast.operators.counts import counts_by_length
 from wordcast.operators.records import ngram_prefix
 from wordcast.operators.requests import answer_requests
 from wordcast.plans.incremental import count_tables

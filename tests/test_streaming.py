@@ -88,3 +88,19 @@ def test_request_answers_exactly_once(spark, tmp_path):
     serving.start_request_answers(spark, landing + "/*", top, out, ckpt).awaitTermination()
     got = sorted((r.request_id, r.rank) for r in spark.read.parquet(out).collect())
     assert got == [(1, 1), (1, 2), (4, 1), (4, 2)]
+
+
+def test_compacted_table_reads_like_the_change_log(spark, tmp_path):
+    from wordcast import schemas
+    from wordcast.streaming.tables import changes_sink, read_latest
+    root = str(tmp_path / "table")
+    sink = changes_sink(root, ["w"], "cnt", schemas.UNIGRAMS, compact_every=2)
+    # Made-up running totals as an update-mode aggregation would emit them.
+    batches = [[("a", 1), ("b", 2)], [("a", 3)], [("c", 1)], [("b", 5), ("c", 2)], [("d", 7)]]
+    for batch_id, rows in enumerate(batches):
+        sink(spark.createDataFrame(rows, "w string, cnt long"), batch_id)
+    # A replay of a compacted batch stores nothing again.
+    sink(spark.createDataFrame([("a", 3)], "w string, cnt long"), 1)
+    got = {r.w: r.cnt for r in read_latest(spark, root, ["w"], "cnt", schemas.UNIGRAMS).collect()}
+    assert got == {"a": 3, "b": 5, "c": 2, "d": 7}
+    assert os.path.isdir(os.path.join(root, "snapshots"))

@@ -44,9 +44,9 @@ def word_total_rows(records: DataFrame) -> DataFrame:
 
 
 def _start(aggregated: DataFrame, table_root: str, checkpoint: str, name: str,
-           available_now: bool = True) -> StreamingQuery:
+           keys: list[str], schema, available_now: bool = True) -> StreamingQuery:
     writer = (aggregated.writeStream.outputMode("update")
-              .foreachBatch(changes_sink(table_root))
+              .foreachBatch(changes_sink(table_root, keys, "cnt", schema))
               .option("checkpointLocation", checkpoint)
               .queryName(name))
     if available_now:
@@ -60,7 +60,8 @@ def start_word_counts(spark: SparkSession, source: str, table_root: str, checkpo
     """Keep ``(w, cnt)`` current, including the ``*`` row holding the corpus total."""
     records = parse_lines(corpus_line_stream(spark, source, max_files_per_trigger), 1)
     sums = word_total_rows(records).groupBy("w").agg(F.sum("weight").cast("long").alias("cnt"))
-    return _start(sums, table_root, checkpoint, "word_counts", available_now)
+    return _start(sums, table_root, checkpoint, "word_counts", ["w"], schemas.UNIGRAMS,
+                  available_now)
 
 
 def read_word_counts(spark: SparkSession, table_root: str) -> DataFrame:
@@ -74,7 +75,8 @@ def start_trigram_counts(spark: SparkSession, source: str, table_root: str, chec
     records = parse_lines(corpus_line_stream(spark, source, max_files_per_trigger), 3)
     sums = (ngram_prefix(records, 3).groupBy("w1", "w2", "w3")
             .agg(F.sum("match_count").cast("long").alias("cnt")))
-    return _start(sums, table_root, checkpoint, "trigram_counts", available_now)
+    return _start(sums, table_root, checkpoint, "trigram_counts", ["w1", "w2", "w3"],
+                  schemas.TRIGRAMS, available_now)
 
 
 def read_trigram_counts(spark: SparkSession, table_root: str) -> DataFrame:

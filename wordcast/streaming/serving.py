@@ -28,7 +28,7 @@ from wordcast.plans.model import next_word_model
 from wordcast.sources import storage
 from wordcast.sources.corpus import parse_lines
 from wordcast.streaming.counting import corpus_line_stream
-from wordcast.streaming.tables import read_latest, write_changes
+from wordcast.streaming.tables import COMPACT_EVERY, compact, read_latest, write_changes
 
 
 def _length_rows(lines: DataFrame, n: int) -> DataFrame:
@@ -46,9 +46,11 @@ def _length_rows(lines: DataFrame, n: int) -> DataFrame:
                            F.col("match_count").alias("weight"))
 
 
+COUNT_KEYS = ["n", "w1", "w2", "w3"]
+
+
 def read_stream_counts(spark: SparkSession, counts_root: str) -> DataFrame:
-    return read_latest(spark, counts_root, ["n", "w1", "w2", "w3"], "cnt",
-                       schemas.COUNTS_BY_LENGTH)
+    return read_latest(spark, counts_root, COUNT_KEYS, "cnt", schemas.COUNTS_BY_LENGTH)
 
 
 def publish_model(spark: SparkSession, counts_root: str, model_root: str) -> str:
@@ -78,6 +80,8 @@ def start_model_refresh(spark: SparkSession, sources: dict[int, str], counts_roo
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         write_changes(batch, batch_id, counts_root)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            compact(batch.sparkSession, counts_root, COUNT_KEYS, "cnt", schemas.COUNTS_BY_LENGTH)
         publish_model(batch.sparkSession, counts_root, model_root)
 
     writer = (sums.writeStream.outputMode("update").foreachBatch(refresh)

@@ -7,6 +7,12 @@ after a restart finds its complete attempt and writes nothing, and an attempt
 interrupted while writing never gets its ``_SUCCESS`` marker and is never
 read.  The table (``read_latest``) is the newest value of every key across all
 complete batches.
+
+Every ``compact_every`` micro-batches the sink folds the table into a
+snapshot (published atomically under ``root/snapshots``) that records the
+last batch it covers; readers start from the newest snapshot and add only
+the later batches, so neither reading nor listing grows with the age of the
+stream.
 """
 
 from __future__ import annotations
@@ -19,6 +25,8 @@ from pyspark.sql import functions as F
 from wordcast.sources import storage
 
 BATCH_COLUMN = "batch_id"
+SNAPSHOTS = "snapshots"
+COMPACT_EVERY = 50
 
 
 def _batch_folder(root: str, batch_id: int) -> str:
@@ -36,20 +44,35 @@ def write_changes(batch: DataFrame, batch_id: int, root: str) -> bool:
     return True
 
 
-def changes_sink(root: str, after: Callable[[DataFrame, int], None] | None = None
-                 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function storing each micro-batch's changed rows."""
+def changes_sink(root: str, keys: list[str], value: str, schema,
+                 compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function storing each micro-batch's changed rows and
+    compacting the table every ``compact_every`` batches."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_changes(batch, batch_id, root)
-        if after is not None:
-            after(batch, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, root, keys, value, schema)
     return sink
 
 
-def complete_batches(spark: SparkSession, root: str) -> list[str]:
+def _batch_id(name: str) -> int:
+    return int(name.removeprefix("batch-"))
+
+
+def _snapshot(spark: SparkSession, root: str) -> tuple[str | None, int]:
+    """Folder of the newest snapshot and the last batch it covers (-1 if none)."""
+    folder = storage.latest_version(spark, f"{root.rstrip('/')}/{SNAPSHOTS}")
+    if folder is None:
+        return None, -1
+    marker = [n for n in storage.list_names(spark, folder) if n.startswith("upto-")]
+    return f"{folder}/rows", int(marker[0].removeprefix("upto-"))
+
+
+def complete_batches(spark: SparkSession, root: str, after: int = -1) -> list[str]:
+    """Complete change folders of the batches with an id above ``after``."""
     folders = []
     for name in storage.list_names(spark, root):
-        if name.startswith("batch-"):
+        if name.startswith("batch-") and _batch_id(name) > after:
             done = storage.complete_attempt(spark, f"{root.rstrip('/')}/{name}")
             if done is not None:
                 folders.append(done)
@@ -58,11 +81,34 @@ def complete_batches(spark: SparkSession, root: str) -> list[str]:
 
 def read_latest(spark: SparkSession, root: str, keys: list[str], value: str,
                 schema) -> DataFrame:
-    """The newest ``value`` of every key over all stored micro-batches."""
-    folders = complete_batches(spark, root)
-    if not folders:
+    """The newest ``value`` of every key: the newest snapshot plus later batches."""
+    snapshot, upto = _snapshot(spark, root)
+    parts = [spark.read.parquet(f) for f in complete_batches(spark, root, upto)]
+    if snapshot is not None:
+        parts.append(spark.read.parquet(snapshot))
+    if not parts:
         return spark.createDataFrame([], schema)
-    changes = spark.read.parquet(*folders)
+    changes = parts[0]
+    for part in parts[1:]:
+        changes = changes.unionByName(part)
     latest = changes.groupBy(*keys).agg(
         F.max_by(F.col(value), F.col(BATCH_COLUMN)).alias(value))
     return latest.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+def compact(spark: SparkSession, root: str, keys: list[str], value: str, schema) -> None:
+    """Publish the current table as a snapshot covering all complete batches."""
+    done = [_batch_id(n) for n in storage.list_names(spark, root)
+            if n.startswith("batch-")
+            and storage.complete_attempt(spark, f"{root.rstrip('/')}/{n}") is not None]
+    if not done:
+        return
+    upto = max(done)
+    table = read_latest(spark, root, keys, value, schema).withColumn(
+        BATCH_COLUMN, F.lit(upto).cast("long"))
+
+    def write(folder: str) -> None:
+        table.write.parquet(f"{folder}/rows")
+        storage.touch(spark, f"{folder}/upto-{upto}")
+
+    storage.publish_version(spark, f"{root.rstrip('/')}/{SNAPSHOTS}", write)

@@ -37,7 +37,10 @@ def test_model_plan(spark, folder, capsys):
 def test_count_plan_aggregates_partially_before_the_shuffle(spark, folder, capsys):
     plan = _plan(counting.trigram_counts(spark, folder), capsys)
     head = plan.split("\n\n")[0]
-    assert head.count("HashAggregate") == 2 and head.count("Exchange") == 1
+    # Partial and final aggregation around the one shuffle by the triple key
+    # (a small corpus scan may also be spread round-robin before parsing).
+    assert head.count("HashAggregate") == 2
+    assert plan.count("hashpartitioning(") == 1
 
 
 def test_top_words_limit_before_the_shuffle(spark, folder, capsys):

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordcast import schemas
+from wordcast.session import default_parallelism
 from wordcast.functions.text import COUNT_PATTERN, FIELD_SEPARATOR, YEAR_PATTERN
 
 # Reasons a line cannot be read as a record.
@@ -52,8 +53,18 @@ class CorpusTables:
 
 
 def read_corpus_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a Parquet corpus with the explicit line schema (no inference)."""
-    return spark.read.schema(schemas.CORPUS_LINES).parquet(path)
+    """Scan a Parquet corpus with the explicit line schema (no inference).
+
+    A corpus stored as fewer row groups than the cluster has cores would be
+    parsed by only that many tasks; such a scan is spread round-robin over
+    all cores first.  Large corpora, stored as many files, scan in parallel
+    already and are not reshuffled.
+    """
+    lines = spark.read.schema(schemas.CORPUS_LINES).parquet(path)
+    cores = default_parallelism(spark)
+    if lines.rdd.getNumPartitions() < cores:
+        lines = lines.repartition(cores)
+    return lines
 
 
 def _field(value: Column, index: int) -> Column:

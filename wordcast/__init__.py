@@ -12,7 +12,7 @@ Layout:
 * ``wordcast.functions`` -- column expressions (tokenising, the score formula,
   six-decimal formatting).
 * ``wordcast.sources`` -- readers and writers: raw corpus lines, the text
-  tables of the classic job chain, sequence files, versioned tables.
+  tables of the step-by-step job chain, sequence files, versioned tables.
 * ``wordcast.operators`` -- DataFrame -> DataFrame operators: records, counts,
   joins, scoring, ranking, sketches, request lookups, evaluation.
 * ``wordcast.plans`` -- whole jobs that read a folder of corpus tables and

@@ -13,7 +13,7 @@ Two equivalent routes put the six counts of a triple on one row:
 * the **staged** route expands each triple into its two pairs
   (:func:`trigram_pairs`), joins them to pair counts (:func:`join_pair_counts`)
   and gathers the two pair counts back per triple
-  (:func:`gather_pair_counts`).  It reproduces the table of the classic job
+  (:func:`gather_pair_counts`).  It reproduces the table of the step-by-step job
   chain, where that table is stored between jobs.
 
 C0 enters as a scalar subquery, so no cross join is planned.

@@ -1,4 +1,4 @@
-"""Tab-separated text tables of the classic job chain, written and read back.
+"""Tab-separated text tables of the step-by-step job chain, written and read back.
 
 Formats (``\\t`` is a tab; words are joined by single spaces):
 

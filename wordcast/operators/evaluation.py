@@ -9,7 +9,7 @@ Interpolation weights can also be fitted on the held-out triples with the
 EM algorithm (Jelinek-Mercer smoothing): the test triples are bucketed by the
 training count of their context, and per bucket the weights (l3, l2, l1) of
 the trigram, bigram and unigram estimates are re-estimated until they stop
-changing.  Each iteration is one distributed aggregation over a checkpointed
+changing.  Each iteration is one distributed aggregation over a stored
 table; only a few numbers per bucket come back to the driver.
 """
 
@@ -131,7 +131,7 @@ def fit_weights(estimates: DataFrame, max_iterations: int = 50,
     """EM re-estimation of (l3, l2, l1) per context bucket.
 
     ``estimates`` holds ``bucket, cnt, p3, p2, p1`` for held-out triples with
-    p1 > 0; it should be materialised, as every iteration reads it once.
+    p1 > 0; it should be a stored table, as every iteration reads it once.
     Returns one dict per bucket with the fitted weights.
     """
     weights = {row["bucket"]: (1 / 3, 1 / 3, 1 / 3)

@@ -12,7 +12,7 @@ from wordcast.operators.counts import trigram_counts
 from wordcast.operators.records import ngram_prefix
 from wordcast.plans.model import CountTables, build_count_tables, next_word_model
 from wordcast.plans.model_sql import MODEL_FROM_COUNTS_CTE, CORPUS_RECORDS_CTE
-from wordcast.session import checkpoint_root
+from wordcast.session import new_work_dir
 from wordcast.sources.corpus import CorpusTables, read_records
 
 
@@ -56,8 +56,11 @@ def fit_interpolation_weights(spark: SparkSession, folder: str) -> DataFrame:
     estimates = evaluation.with_estimates(evaluation.heldout_evidence(test, train))
     usable = estimates.where(F.col("p1") > 0).select(
         evaluation.context_bucket(F.col("c2")).alias("bucket"), "cnt", "p3", "p2", "p1")
-    checkpoint_root(spark)
-    fitted = evaluation.fit_weights(usable.checkpoint(eager=True))
+    # Every EM iteration reads the held-out table once, so it is written once
+    # as Parquet under the checkpoint root instead of being recomputed.
+    table = new_work_dir(spark, "heldout-estimates")
+    usable.write.parquet(table)
+    fitted = evaluation.fit_weights(spark.read.parquet(table))
     rows = [(r["bucket"], *evaluation.bucket_bounds(r["bucket"]), r["occurrences"], r["l3"],
              r["l2"], r["l1"], r["iterations"], evaluation.finite(r["log_likelihood"]))
             for r in fitted]

@@ -6,10 +6,10 @@ Spark insert a per-partition group limit before the shuffle, so even the hot
 context ships at most k rows per map task.
 
 Global positions (the line number of a row in a sorted listing) are computed
-without a single-partition window: the rows are range-sorted in parallel,
-materialised once with ``checkpoint()`` so partition contents are fixed, and
-each row's position is the number of rows in earlier partitions (a table with
-one row per partition) plus its index inside its partition.
+without a single-partition window: the rows are range-sorted in parallel and
+written once as Parquet, and each row's position is the number of rows in
+earlier part files (a table with one row per file) plus its row index inside
+its file.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordcast.functions.scoring import rounded_score, score_text
-from wordcast.session import checkpoint_root
+from wordcast.session import checkpoint_root, new_work_dir
 
 
 def context_order() -> list[Column]:
@@ -66,40 +66,43 @@ def probability_order() -> list[Column]:
 def sorted_for_listing(df: DataFrame, order: list[Column]) -> DataFrame:
     """Range-partitioned and sorted rows, materialised with ``checkpoint()``.
 
-    Materialising fixes which rows each partition holds, so several passes
-    over the result (counting, numbering, writing) see the same partitions.
+    The checkpoint keeps the partitions in order, so one task can then stream
+    them into a single file in sorted order.
     """
     checkpoint_root(df.sparkSession)
     return df.orderBy(*order).checkpoint(eager=True)
 
 
-def with_position(sorted_rows: DataFrame, name: str = "pos") -> DataFrame:
-    """Number the rows of a sorted, materialised DataFrame from 1 in order.
+def numbered_in_order(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
+    """``df`` with ``name`` numbering its rows from 1 in ``order``.
 
-    Partitions of a range sort hold consecutive key ranges in partition
-    order, so the position is the count of rows in earlier partitions plus
-    the index inside the partition.  The offsets table has one row per
-    partition, a size bounded by the partition count, so it is broadcast.
+    The rows are range-sorted in parallel and written once as a Parquet table
+    under the checkpoint root.  Part files are named by partition number and
+    partitions hold consecutive key ranges, so a row's position is the number
+    of rows in the files before it plus its row index in its own file.  The
+    offsets table has one row per file, a size bounded by the partition
+    count, so it is broadcast.
     """
-    tagged = sorted_rows.withColumn("_part", F.spark_partition_id()) \
-        .withColumn("_mid", F.monotonically_increasing_id())
-    per_part = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = per_part.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_rows").over(
-            Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    # monotonically_increasing_id puts the partition index in the upper bits
-    # and the row index inside the partition in the lower 33 bits.
-    local_index = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)
-    return (tagged.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-            .withColumn(name, (F.col("_offset") + local_index + 1).cast("long"))
-            .drop("_part", "_mid", "_offset"))
+    spark = df.sparkSession
+    table = new_work_dir(spark, "ordered")
+    df.orderBy(*order).write.parquet(table)
+    rows = spark.read.parquet(table).select(
+        "*", F.col("_metadata.file_name").alias("_part_file"),
+        F.col("_metadata.row_index").alias("_part_row"))
+    per_file = rows.groupBy("_part_file").agg(F.count(F.lit(1)).alias("_part_rows"))
+    offsets = per_file.withColumn(
+        "_part_offset",
+        F.coalesce(F.sum("_part_rows").over(
+            Window.orderBy("_part_file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    return (rows.join(F.broadcast(offsets.select("_part_file", "_part_offset")), "_part_file")
+            .withColumn(name, (F.col("_part_offset") + F.col("_part_row") + 1).cast("long"))
+            .drop("_part_file", "_part_row", "_part_offset"))
 
 
 def model_by_probability(model: DataFrame) -> DataFrame:
     """``(pos, w1, w2, w3, prob)`` numbered in the documented order."""
-    rows = sorted_for_listing(model.select("w1", "w2", "w3", "prob"), probability_order())
-    return with_position(rows).select("pos", "w1", "w2", "w3", "prob")
+    rows = numbered_in_order(model.select("w1", "w2", "w3", "prob"), probability_order())
+    return rows.select("pos", "w1", "w2", "w3", "prob")
 
 
 def model_by_text_order(model: DataFrame) -> DataFrame:
@@ -109,4 +112,4 @@ def model_by_text_order(model: DataFrame) -> DataFrame:
     order, so an ordinary sort on the line gives the byte order.
     """
     lines = model.select(model_line().alias("line"))
-    return with_position(sorted_for_listing(lines, [F.col("line").asc()])).select("pos", "line")
+    return numbered_in_order(lines, [F.col("line").asc()]).select("pos", "line")

@@ -189,4 +189,4 @@ def read_listing(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"))
     order = [F.col("_file"), F.col("_block"), F.col("_seq")]
-    return ranking.with_position(ranking.sorted_for_listing(raw, order)).select("pos", "line")
+    return ranking.numbered_in_order(raw, order).select("pos", "line")

@@ -67,8 +67,12 @@ def model_coverage_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """
     tables = CorpusTables.in_folder(folder)
     model = next_word_model(_counts(spark, folder))
-    triples = record_ops.ngram_prefix(corpus.read_records(spark, tables.gram3, 3), 3,
-                                      keep_year=True)
+    # Sum per year and triple before joining: raw lines of one hot context
+    # collapse to one row per distinct next word and year.
+    triples = (record_ops.ngram_prefix(corpus.read_records(spark, tables.gram3, 3), 3,
+                                       keep_year=True)
+               .groupBy("year", "w1", "w2", "w3")
+               .agg(F.sum("match_count").cast("long").alias("match_count")))
     scored = model.select("w1", "w2", "w3", F.lit(True).alias("_scored"))
     contexts = model.select("w1", "w2").distinct().withColumn("_known", F.lit(True))
     joined = (triples.join(scored, ["w1", "w2", "w3"], "left")

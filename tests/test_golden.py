@@ -146,6 +146,7 @@ def test_empty_corpora_give_an_empty_model(spark, tmp_path):
 
 
 def test_zero_denominator_gives_no_score(spark):
+    # Made-up evidence rows, one zero denominator per term.
     ev = spark.createDataFrame([("a", "b", "c", 1, 0, 1, 1, 1, 5), ("a", "b", "d", 1, 1, 1, 0, 1, 5),
                                 ("a", "b", "e", 1, 1, 1, 1, 1, 0), ("a", "b", "f", 1, 1, 1, 1, 1, 5)],
                                "w1 string, w2 string, w3 string, n3 long, c2 long, n2 long, "

@@ -22,9 +22,19 @@ def _counts(spark: SparkSession, folder: str) -> CountTables:
 
 
 def fanout(counts: CountTables) -> DataFrame:
-    """Per context: distinct next words, their occurrences, and how many score."""
-    flags = scoring.unscorable_flags(counts.trigrams, counts.bigrams, counts.unigrams)
-    scorable = ~(F.col("no_prefix") | F.col("no_suffix") | F.col("no_w2") | F.col("no_w3"))
+    """Per context: distinct next words, their occurrences, and how many score.
+
+    A triple scores when its suffix pair exists with counts for both of its
+    words (decided once per pair) and its context pair exists, so the triple
+    table takes part in two joins, the last one keyed by the context that the
+    grouping then reuses.
+    """
+    suffix_ok = scoring.suffix_evidence(counts.bigrams, counts.unigrams).select(
+        "w2", "w3", F.lit(True).alias("_suffix"))
+    prefix_ok = counts.bigrams.select("w1", "w2", F.lit(True).alias("_prefix"))
+    flags = (counts.trigrams.join(suffix_ok, ["w2", "w3"], "left")
+             .join(prefix_ok, ["w1", "w2"], "left"))
+    scorable = F.col("_suffix").isNotNull() & F.col("_prefix").isNotNull()
     return (flags.groupBy("w1", "w2")
             .agg(F.count(F.lit(1)).alias("triples"),
                  F.sum("cnt").cast("long").alias("occurrences"),

@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wordcast.functions.text import TOTAL_WORD, ngram_tokens
 from wordcast.operators import records as record_ops
 from wordcast.operators import scoring
-from wordcast.operators.counts import bigram_counts, trigram_counts, word_counts
 from wordcast.plans.evidence import PAIR_COUNTS_CTE
 from wordcast.plans.model import (CountTables, build_count_tables, corpus_count_tables,
                                   next_word_model)
@@ -117,32 +117,50 @@ def _row_count(df: DataFrame):
     return df.agg(F.count(F.lit(1))).scalar()
 
 
+def _line_figures(lines: DataFrame, n: int):
+    """Lines in and rows emitted by the first step on one corpus, in one pass.
+
+    Returns a struct-valued scalar subquery with ``rows_in`` (every line) and
+    ``emitted`` (word rows for n = 1, kept prefixes for n = 2 and 3).
+    """
+    words = ngram_tokens(F.col("ngram"))
+    if n == 1:
+        emitted = F.size(F.array_distinct(F.array_remove(words, TOTAL_WORD)))
+    else:
+        emitted = (F.size(words) >= n).cast("long")
+    ngram = F.substring_index(F.col("value"), "\t", 1)
+    good = corpus.line_problem(F.col("value")).isNull()
+    figures = lines.select(ngram.alias("ngram"), good.alias("_good")).agg(F.struct(
+        F.count(F.lit(1)).alias("rows_in"),
+        F.coalesce(F.sum(F.when(F.col("_good"), emitted)), F.lit(0)).alias("emitted")))
+    return figures.scalar()
+
+
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows entering, emitted by and leaving each stage of the model build.
 
-    Every figure is a scalar subquery over the same lazily built tables, so
-    Spark evaluates them in one query and re-uses shared shuffles.
+    Every figure is a scalar subquery over lazily built tables, so Spark
+    evaluates them in one query; each corpus is scanned once for its line
+    figures, and the count tables are built once each.
     """
     tables = CorpusTables.in_folder(folder)
     lines = {n: corpus.read_corpus_lines(spark, tables.path(n)) for n in (1, 2, 3)}
+    figures = {n: _line_figures(lines[n], n) for n in (1, 2, 3)}
     recs = {n: corpus.parse_lines(lines[n], n) for n in (1, 2, 3)}
-    tokens = record_ops.unigram_tokens(recs[1])
-    pairs = record_ops.ngram_prefix(recs[2], 2)
-    triples = record_ops.ngram_prefix(recs[3], 3)
     counts = build_count_tables(recs[1], recs[2], recs[3])
     pair_rows = scoring.join_pair_counts(counts.trigrams, counts.bigrams)
     score_rows = scoring.score_trigrams(scoring.staged_evidence(
         counts.trigrams, scoring.tag_pair_roles(pair_rows.drop("role")), counts.unigrams,
         counts.c0()))
-    n_words = _row_count(word_counts(tokens))
-    n_pairs = _row_count(bigram_counts(pairs))
-    n_triples = _row_count(trigram_counts(triples))
+    n_words = _row_count(counts.unigrams)
+    n_pairs = _row_count(counts.bigrams)
+    n_triples = _row_count(counts.trigrams)
     n_pair_rows = _row_count(pair_rows)
     n_scores = _row_count(score_rows)
     stages = [
-        ("words", _row_count(lines[1]), _row_count(tokens), n_words + 1),
-        ("pairs", _row_count(lines[2]), _row_count(pairs), n_pairs),
-        ("triples", _row_count(lines[3]), _row_count(triples), n_triples),
+        ("words", figures[1].getField("rows_in"), figures[1].getField("emitted"), n_words + 1),
+        ("pairs", figures[2].getField("rows_in"), figures[2].getField("emitted"), n_pairs),
+        ("triples", figures[3].getField("rows_in"), figures[3].getField("emitted"), n_triples),
         ("pair_counts", n_pairs + n_triples, n_pairs + 2 * n_triples, n_pair_rows),
         ("scores", n_triples + n_pair_rows, n_triples + n_pair_rows, n_scores),
         ("model", n_scores, n_scores, n_scores),

@@ -146,22 +146,29 @@ def scorable_trigrams(trigrams: DataFrame, bigrams: DataFrame, unigrams: DataFra
 
 
 def unscorable_flags(trigrams: DataFrame, bigrams: DataFrame, unigrams: DataFrame) -> DataFrame:
-    """Every triple with a flag for each count it lacks."""
-    prefix = bigrams.select("w1", "w2", F.lit(True).alias("_p"))
+    """Every triple with a flag for each count it lacks.
+
+    The suffix-pair, middle-word and last-word flags depend only on
+    ``(w2, w3)``, so they are decided once per distinct ``(w2, w3)`` of the
+    triples; the triple table then takes part in two joins only.
+    """
     suffix = bigrams.select(F.col("w1").alias("w2"), F.col("w2").alias("w3"),
                             F.lit(True).alias("_s"))
     middle = unigrams.select(F.col("w").alias("w2"), F.lit(True).alias("_m"))
     last = unigrams.select(F.col("w").alias("w3"), F.lit(True).alias("_l"))
-    flagged = (trigrams.join(suffix, ["w2", "w3"], "left")
-               .join(prefix, ["w1", "w2"], "left")
-               .join(middle, "w2", "left")
-               .join(last, "w3", "left")
-               .select("w1", "w2", "w3", "cnt",
-                       F.col("_p").isNull().alias("no_prefix"),
-                       F.col("_s").isNull().alias("no_suffix"),
-                       F.col("_m").isNull().alias("no_w2"),
-                       F.col("_l").isNull().alias("no_w3")))
-    return flagged
+    tail_flags = (trigrams.select("w2", "w3").distinct()
+                  .join(suffix, ["w2", "w3"], "left")
+                  .join(middle, "w2", "left")
+                  .join(last, "w3", "left")
+                  .select("w2", "w3",
+                          F.col("_s").isNull().alias("no_suffix"),
+                          F.col("_m").isNull().alias("no_w2"),
+                          F.col("_l").isNull().alias("no_w3")))
+    prefix = bigrams.select("w1", "w2", F.lit(True).alias("_p"))
+    return (trigrams.join(tail_flags, ["w2", "w3"], "inner")
+            .join(prefix, ["w1", "w2"], "left")
+            .select("w1", "w2", "w3", "cnt", F.col("_p").isNull().alias("no_prefix"),
+                    "no_suffix", "no_w2", "no_w3"))
 
 
 def unscorable_trigrams(trigrams: DataFrame, bigrams: DataFrame, unigrams: DataFrame) -> DataFrame:

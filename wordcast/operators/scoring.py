@@ -133,15 +133,15 @@ def staged_evidence(trigrams: DataFrame, pair_counts: DataFrame, unigrams: DataF
 
 
 def scorable_trigrams(trigrams: DataFrame, bigrams: DataFrame, unigrams: DataFrame) -> DataFrame:
-    """Triple counts whose pairs and last two words all have counts."""
+    """Triple counts whose pairs and last two words all have counts.
+
+    Pairs whose two words have counts are found once on the pair table, so
+    the triple table takes part in two semi-joins only.
+    """
+    suffix = suffix_evidence(bigrams, unigrams).select("w2", "w3")
     prefix = bigrams.select("w1", "w2")
-    suffix = bigrams.select(F.col("w1").alias("w2"), F.col("w2").alias("w3"))
-    middle = unigrams.select(F.col("w").alias("w2"))
-    last = unigrams.select(F.col("w").alias("w3"))
     return (trigrams.join(suffix, ["w2", "w3"], "left_semi")
             .join(prefix, ["w1", "w2"], "left_semi")
-            .join(middle, "w2", "left_semi")
-            .join(last, "w3", "left_semi")
             .select("w1", "w2", "w3", "cnt"))
 
 

@@ -56,7 +56,12 @@ def top_k_accuracy(test_triples: DataFrame, model: DataFrame, k: int = 5) -> Dat
 
 
 def heldout_evidence(test_triples: DataFrame, train: CountTables) -> DataFrame:
-    """Test triples ``(w1, w2, w3, cnt)`` with training counts (0 when unseen)."""
+    """Test triples ``(w1, w2, w3, cnt)`` with training counts (0 when unseen).
+
+    n2, c1 and n1 depend only on ``(w2, w3)``; they are looked up once per
+    distinct ``(w2, w3)`` of the test triples, so the triple table takes part
+    in three joins instead of five.
+    """
     zero = F.lit(0).cast("long")
     tri = train.trigrams.select("w1", "w2", "w3", F.col("cnt").alias("n3"))
     prefix = train.bigrams.select("w1", "w2", F.col("cnt").alias("c2"))
@@ -64,11 +69,13 @@ def heldout_evidence(test_triples: DataFrame, train: CountTables) -> DataFrame:
                                   F.col("cnt").alias("n2"))
     middle = train.unigrams.select(F.col("w").alias("w2"), F.col("cnt").alias("c1"))
     last = train.unigrams.select(F.col("w").alias("w3"), F.col("cnt").alias("n1"))
-    rows = (test_triples.join(tri, ["w1", "w2", "w3"], "left")
-            .join(prefix, ["w1", "w2"], "left")
-            .join(suffix, ["w2", "w3"], "left")
-            .join(middle, "w2", "left")
-            .join(last, "w3", "left"))
+    tails = (test_triples.select("w2", "w3").distinct()
+             .join(suffix, ["w2", "w3"], "left")
+             .join(middle, "w2", "left")
+             .join(last, "w3", "left"))
+    rows = (test_triples.join(tails, ["w2", "w3"], "inner")
+            .join(tri, ["w1", "w2", "w3"], "left")
+            .join(prefix, ["w1", "w2"], "left"))
     counts = [F.coalesce(F.col(c), zero).alias(c) for c in ("n3", "c2", "n2", "c1", "n1")]
     return rows.select("w1", "w2", "w3", "cnt", *counts, train.c0().alias("c0"))
 

@@ -3,6 +3,8 @@ Cartesian products, shared shuffles re-used, a scalar corpus total."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from conftest import data_dir
@@ -53,3 +55,17 @@ def test_lookup_and_document_plans_stay_in_the_jvm(spark, folder, capsys):
                documents.next_word_from_documents(spark, folder)):
         plan = _plan(df, capsys)
         assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_first_word_lookup_reads_one_folder(spark, tmp_path, capsys):
+    from wordcast.plans import publish
+    # Made-up model rows.
+    rows = spark.createDataFrame([("a", "b", "c", 0.5, 1), ("x", "y", "z", 0.25, 1)],
+                                 "w1 string, w2 string, w3 string, prob double, rank int")
+    root = str(tmp_path / "published")
+    publish.publish_model_by_first_word(spark, rows, root)
+    lookup = publish.lookup_first_word(spark, root, "x")
+    plan = _plan(lookup, capsys)
+    assert re.search(r"PartitionFilters: \[isnotnull\(w1_folder#\d+\), \(w1_folder#\d+ = x\)\]",
+                     plan)
+    assert [r.w3 for r in lookup.collect()] == ["z"]

@@ -66,7 +66,7 @@ class Node:
 
 
 def _groups(tag: str, attributes: str) -> tuple[int, ...]:
-    words = [tag]
+    words = [] if tag == "body" else [tag]
     for value in _NAMED.findall(attributes):
         words += _WORD.findall(re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value).lower())
     return tuple({group for word in words for group in GROUP_OF.get(word, ())})
@@ -138,7 +138,7 @@ def parse(page: str | None) -> list[Node]:
 
 
 FEATURES = ["depth", "children", "log_chars", "chars_per_node", "link_share", "paragraph_share",
-            "heading", "list_item", "place", "share_of_page", "siblings", "sibling_chars",
+            "heading", "list_item", "share_of_page", "siblings", "sibling_chars",
             *[f"own_{name}" for name in NAMES], *[f"above_{name}" for name in NAMES]]
 
 
@@ -167,7 +167,7 @@ def features(nodes: list[Node], lengths: list[int]) -> np.ndarray:
     table = np.column_stack([
         [node.depth for node in nodes], children, np.log1p(chars_), chars_ / count_,
         np.array(links) / np.maximum(chars_, 1), np.array(prose) / np.maximum(chars_, 1),
-        [tag in HEADINGS for tag in tags], [tag in ("li", "td", "option") for tag in tags],
-        np.arange(n) / n, chars_ / max(chars_[0], 1), children[up],
+        [int(tag[1]) if tag in HEADINGS else 0 for tag in tags], [tag in ("li", "td", "option") for tag in tags],
+        chars_ / max(chars_[0], 1), children[up],
         np.log1p((chars_[up] - chars_) / np.maximum(children[up] - 1, 1))])
     return np.hstack([table, *named])

@@ -29,6 +29,10 @@ from wordcast.llm.dom import NAMES, Node, features, parse
 TRAINING_PAGES = 600
 TREES = 15
 DEPTH = 5
+# What it costs to cut a block without a telling name out of main text.
+CUT_COST = 3.0
+# These hold the whole page, main text and clutter.
+FRAMES = frozenset(["html", "body"])
 MAIN = "main-text-of-example"
 
 
@@ -84,7 +88,7 @@ def example_page(rng: random.Random) -> str:
         return "".join(makers[name]() for name in names if rng.random() < chance)
 
     parts = [f"<h1>{MAIN} {_words(rng, 2, 12)}</h1>"] if rng.random() < 0.9 else []
-    for _ in range(rng.randint(1, 9)):
+    for _ in range(rng.choice([1, 3, 6, 10, 20])):
         mark = f"{MAIN} "
         parts.append(rng.choices([
             prose(1, 4, mark), f"<h2>{mark}{_words(rng, 1, 8)}</h2>",
@@ -180,11 +184,21 @@ def train(spark: SparkSession, pages: int = TRAINING_PAGES, seed: int = 1) -> Tr
 def main_nodes(nodes: list[Node], odds: np.ndarray) -> list[bool]:
     """Nodes that are main text in the best reading of the page without contradictions."""
     n = len(nodes)
+    whole = [i == 0 or node.tag in FRAMES for i, node in enumerate(nodes)]
+    odds = odds.tolist()
+    for i, node in enumerate(nodes):
+        # Text that fills a block alone goes with the block.
+        if i and not node.tag and nodes[node.parent].children == 1:
+            odds[node.parent] += odds[i]
+            odds[i] = 0.0
+    costs = [0.0 if node.groups else CUT_COST for node in nodes]
     # Best totals below a node, if it is main text, clutter, or a frame of both.
-    main, clutter, frame = odds.tolist(), (-odds).tolist(), [0.0] * n
+    main = [-1e9 if all_ else odd for all_, odd in zip(whole, odds)]
+    clutter = [-1e9 if all_ else -odd for all_, odd in zip(whole, odds)]
+    frame = [0.0] * n
     for i in range(n - 1, 0, -1):
         up = nodes[i].parent
-        main[up] += max(main[i], clutter[i])
+        main[up] += max(main[i], clutter[i] - costs[i])
         clutter[up] += clutter[i]
         frame[up] += max(main[i], clutter[i], frame[i] if nodes[i].children else clutter[i])
     state = [""] * n
@@ -195,7 +209,8 @@ def main_nodes(nodes: list[Node], odds: np.ndarray) -> list[bool]:
         elif above == "frame" and nodes[i].children and frame[i] > max(main[i], clutter[i]):
             state[i] = "frame"
         else:
-            state[i] = "main" if main[i] >= clutter[i] else "clutter"
+            cost = costs[i] if above == "main" else 0.0
+            state[i] = "main" if main[i] >= clutter[i] - cost else "clutter"
     return [x == "main" for x in state]
 
 

@@ -110,26 +110,29 @@ def format_conversations(conversations: DataFrame, ranks_file: str,
     turns = stored(turn_lists(conversations).mapInArrow(
         split, f"conv_id {kind}, ends boolean, path binary, position long, loss_from long, "
                "loss_until long, tokens array<int>"), "chat-turns")
-    tree = F.substring("path", 1, KEY_BYTES)
-    nodes = turns.drop("conv_id", "ends").dropDuplicates(["path"]).withColumns(
-        {"tree": tree, "size": F.size("tokens")})
-    nodes = stored(with_total_before(nodes, ["tree"], ["path"], "size", "start"), "chat-nodes")
-    places = nodes.select("path", "start", (F.col("start") + F.col("size")).alias("until"))
+    nodes = stored(turns.drop("conv_id", "ends").dropDuplicates(["path"]), "chat-nodes")
+    # The order and the ancestors need no tokens, only their number.
+    sizes = nodes.select("path", F.substring("path", 1, KEY_BYTES).alias("tree"),
+                         F.size("tokens").alias("size"))
+    places = stored(with_total_before(sizes, ["tree"], ["path"], "size", "start").select(
+        "path", "tree", "start", (F.col("start") + F.col("size")).alias("until")), "chat-places")
     above = F.transform(
         F.sequence(F.lit(1), (F.length("path") / KEY_BYTES).cast("int") - 1),
         lambda n: F.substring("path", F.lit(1), n * KEY_BYTES))
     ancestors = (
-        nodes.where(F.length("path") > KEY_BYTES)
+        places.where(F.length("path") > KEY_BYTES)
         .select(F.col("path").alias("node"), F.explode(above).alias("path"))
-        .join(places, "path").groupBy(F.col("node").alias("path"))
+        .join(places.select("path", "start", "until"), "path")
+        .groupBy(F.col("node").alias("path"))
         .agg(F.sort_array(F.collect_list(F.struct(
             F.col("start").alias("from"), "until"))).alias("ancestors")))
     none = F.array().cast("array<struct<from:bigint,until:bigint>>")
-    formatted = nodes.join(ancestors, "path", "left").select(
-        "tree", "start", "tokens", "position", "loss_from", "loss_until",
-        F.coalesce("ancestors", none).alias("ancestors"))
+    placed = stored(places.join(ancestors, "path", "left").select(
+        "path", "tree", "start", F.coalesce("ancestors", none).alias("ancestors")), "chat-placed")
+    formatted = nodes.join(placed, "path").select(
+        "tree", "start", "tokens", "position", "loss_from", "loss_until", "ancestors")
     ends = turns.where("ends").select("conv_id", "path").join(
-        nodes.select("path", "tree", "start"), "path").select("conv_id", "tree", "start")
+        places.select("path", "tree", "start"), "path").select("conv_id", "tree", "start")
     return stored(formatted, "chat-formatted"), stored(ends, "chat-ends")
 
 
@@ -147,10 +150,11 @@ def read_conversations(formatted: DataFrame, ends: DataFrame, ranks_file: str) -
     The tokens are those of the ancestor intervals and of the last turn itself.
     Conversations that end in the same node are read once.
     """
-    last = ends.select("tree", "start").distinct().join(formatted, ["tree", "start"])
+    last = ends.select("tree", "start").distinct().join(
+        formatted.select("tree", "start", "ancestors"), ["tree", "start"])
     seen = F.concat(F.col("ancestors.from"), F.array("start"))
     parts = last.select("tree", F.col("start").alias("end"), F.explode(seen).alias("start"))
-    whole = parts.join(formatted, ["tree", "start"]).groupBy("tree", "end").agg(F.sort_array(
+    whole = parts.join(formatted.drop("ancestors"), ["tree", "start"]).groupBy("tree", "end").agg(F.sort_array(
         F.collect_list(F.struct("position", "tokens", "loss_from", "loss_until"))).alias("nodes"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,9 +2,10 @@
 
 The features are the n-grams that a text holds, each scaled by its naive Bayes
 log-count ratio: how much more often toxic than other texts hold it.  The
-ratios come from all labelled texts; the weights on top of them from a
-logistic regression on a bounded sample of these.  N-grams are hashed into a
-table of fixed size, and only those with a clear ratio are features.
+weights on top of the ratios come from a logistic regression.  Both are fitted
+on a bounded sample of the labelled texts; every text is scored.  N-grams are
+hashed into a table of fixed size, and only those with a clear ratio are
+features.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from wordcast.llm.tables import stored
 
 SIZES = (3, 4, 5)
 TABLE_BITS = 20
-# At most so many labelled texts, in the order of a hash, fit the weights.
-SAMPLE_ROWS = 20_000
+# At most so many labelled texts, in the order of a hash of their id, are learnt from.
+SAMPLE_ROWS = 30_000
 FEATURES = 20_000
 
 
@@ -116,8 +117,20 @@ def fit_weights(marked: DataFrame, ratios: np.ndarray, penalty: float) -> Classi
     return Classifier(weights, float(model.intercept))
 
 
-def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, features: int = FEATURES,
-          penalty: float = 1e-3) -> Classifier:
+def labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS
+                    ) -> DataFrame:
+    """Texts and labels of at most ``sample_rows`` labelled documents.
+
+    ``labels`` holds ``(doc_id, label)``.  The sample of labels is broadcast,
+    its size being bounded, so that the texts are not shuffled.
+    """
+    chosen = labels.where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(
+        sample_rows)
+    return stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
+        "text", "label"), "toxicity-labelled")
+
+
+def train(labelled: DataFrame, features: int = FEATURES, penalty: float = 1e-3) -> Classifier:
     """Fit a classifier on ``(text, label)`` with labels 0 and 1; rows with nulls are left out.
 
     With no rows of one of the labels every text gets the same score.
@@ -140,8 +153,7 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, features: int = F
                                             for text in batch.column(1)], pa.list_(pa.int32()))],
                 ["label", "slots"])
 
-    sample = labelled.orderBy(F.xxhash64("text")).limit(sample_rows)
-    marked = sample.select("label", "text").mapInArrow(
+    marked = labelled.select("label", "text").mapInArrow(
         mark, f"label {labelled.schema['label'].dataType.simpleString()}, slots array<int>")
     return fit_weights(marked, ratios, penalty)
 
@@ -163,9 +175,8 @@ def score_documents_table(spark: SparkSession, folder: str, threshold: float = 0
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out).where(
         "toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
-    labelled = stored(docs.select("doc_id", "text").join(labels, "doc_id").select(
-        "text", "label"), "toxicity-labelled")
-    score = scores(F.col("text"), train(labelled), spark)
+    classifier = train(labelled_sample(docs, labels))
+    score = scores(F.col("text"), classifier, spark)
     return docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
                        score.alias("score")).withColumn(
         "predicted", (F.col("score") >= threshold).cast("int"))

@@ -72,8 +72,8 @@ def heavy_hitters(items: DataFrame, item: str, weight: str, min_share: float,
                   k: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
     """Items whose weight share is about ``min_share`` or more: ``(item, est_cnt)``.
 
-    Reported when the merged lower-bound estimate reaches ``min_share - 1/(k+1)/2``
-    of the total weight, so with ``1/(k+1) < min_share / 2`` every item above
+    Estimates fall short by at most ``1/(k+1)`` of the total weight.  An item is
+    reported when its estimate reaches ``min_share - 1/(k+1)`` of that total, so with ``1/(k+1) < min_share / 2`` every item above
     ``min_share`` is reported and none below ``min_share / 2`` is.
     """
     pairs = items.select(F.col(item).cast("string").alias("item"),
@@ -84,7 +84,7 @@ def heavy_hitters(items: DataFrame, item: str, weight: str, min_share: float,
     # The total weight comes from a plain sum over the input, so the Python
     # summaries are computed once, for the merged counters only.
     total = pairs.agg(F.sum("weight")).scalar()
-    threshold = total.cast("double") * F.lit(min_share - 0.5 / (k + 1))
+    threshold = total.cast("double") * F.lit(min_share - 1 / (k + 1))
     return (merged.where((F.col("est") > 0) & (F.col("est") >= threshold))
             .select(F.col("item"), F.col("est").cast("double").alias("est_cnt")))
 

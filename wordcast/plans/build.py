@@ -14,25 +14,36 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordcast.plans.model_sql import MODEL_CTE
 from wordcast.plans.resumable import build_model_resumable
 from wordcast.session import new_work_dir
 from wordcast.sources import storage
-from wordcast.sources.corpus import CorpusTables, line_check, read_corpora
+from wordcast.sources.corpus import (CorpusTables, bad_lines, line_check, read_corpora,
+                                     read_corpus_lines)
 
 LOG = logging.getLogger("wordcast")
 
 
 def write_model_build(spark: SparkSession, tables: CorpusTables, out_root: str,
                       strict: bool = False) -> DataFrame:
-    """Run (or resume) the build under ``out_root``; returns the ranked model."""
+    """Run (or resume) the build under ``out_root``; returns the ranked model.
+
+    A strict build of corpora with unreadable lines raises an error before any
+    stage, also where an earlier build has left a model.
+    """
     root = out_root.rstrip("/")
     check_folder, _ = storage.ensure_stage(
         spark, f"{root}/line_check", lambda: line_check(read_corpora(spark, tables)),
         lambda df, folder: df.coalesce(1).write.parquet(folder))
     for row in spark.read.parquet(check_folder).orderBy("n").collect():
         LOG.info("corpus %d: %d lines, %d skipped as unreadable", row.n, row.lines, row.bad)
+        if strict and row.bad:
+            key = bad_lines(read_corpus_lines(spark, tables.path(row.n)), row.n).agg(
+                F.min("key")).first()[0]
+            raise ValueError(f"corpus {row.n} has {row.bad} unreadable lines, the first with "
+                             f"key {key}; a strict build does not start")
     return build_model_resumable(spark, tables, root, strict=strict)
 
 

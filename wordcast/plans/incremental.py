@@ -141,6 +141,10 @@ def update_model(spark: SparkSession, count_root: str, model_root: str,
     if batch_id in applied_batches(spark, model_root):
         return False
     upsert_counts(spark, count_root, lines_by_n, batch_id)
+    if applied_batches(spark, count_root) - applied_batches(spark, model_root) != {batch_id}:
+        # An earlier update stopped between counts and model; its triples are unknown here.
+        build_model_store(spark, count_root, model_root)
+        return True
     tables = count_tables(read_counts(spark, count_root))
     changed = batch_counts(lines_by_n)
     touched = touched_triples(tables.trigrams, changed)

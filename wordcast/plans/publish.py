@@ -26,15 +26,13 @@ from wordcast.session import new_work_dir
 from wordcast.sources import storage
 
 FOLDER_COLUMN = "w1_folder"
-MAX_FOLDER_BYTES = 64
 
 PUBLISHED_MODEL = StructType(list(schemas.MODEL.fields) + [StructField(FOLDER_COLUMN, StringType())])
 
 
 def first_word_folder(w1: Column) -> Column:
-    """The folder value of a first word."""
-    return F.when(F.octet_length(w1) <= MAX_FOLDER_BYTES, w1).otherwise(
-        F.concat(F.substring(w1, 1, 16), F.lit("~"), F.sha2(w1, 256)))
+    """The folder value of a first word: its hash, which any file system can hold."""
+    return F.sha2(w1, 256)
 
 
 def publish_model_by_first_word(spark: SparkSession, model: DataFrame, root: str) -> str:

@@ -77,7 +77,3 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder under the checkpoint root."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{checkpoint_root(spark).rstrip('/')}/wordcast/{name}-{stamp}-{uuid.uuid4().hex[:10]}"
-
-
-def default_parallelism(spark: SparkSession) -> int:
-    return max(1, spark.sparkContext.defaultParallelism)

@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordcast import schemas
-from wordcast.session import default_parallelism
 from wordcast.functions.text import COUNT_PATTERN, FIELD_SEPARATOR, YEAR_PATTERN
 
 # Reasons a line cannot be read as a record.
@@ -53,18 +52,8 @@ class CorpusTables:
 
 
 def read_corpus_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a Parquet corpus with the explicit line schema (no inference).
-
-    A corpus stored as fewer row groups than the cluster has cores would be
-    parsed by only that many tasks; such a scan is spread round-robin over
-    all cores first.  Large corpora, stored as many files, scan in parallel
-    already and are not reshuffled.
-    """
-    lines = spark.read.schema(schemas.CORPUS_LINES).parquet(path)
-    cores = default_parallelism(spark)
-    if lines.rdd.getNumPartitions() < cores:
-        lines = lines.repartition(cores)
-    return lines
+    """Scan a Parquet corpus with the explicit line schema (no inference)."""
+    return spark.read.schema(schemas.CORPUS_LINES).parquet(path)
 
 
 def _field(value: Column, index: int) -> Column:
@@ -143,10 +132,12 @@ def read_records(spark: SparkSession, path: str, n: int, strict: bool = False) -
 
 
 def line_check(lines_by_corpus: DataFrame) -> DataFrame:
-    """Per corpus: number of lines, bad lines, and whether it passed."""
-    return (lines_by_corpus
-            .groupBy("n")
-            .agg(F.count(F.lit(1)).alias("lines"),
-                 F.count(line_problem(F.col("value"))).alias("bad"))
-            .withColumn("passed", F.col("bad") == 0)
-            .select(F.col("n").cast("int").alias("n"), "lines", "bad", "passed"))
+    """Per corpus (n = 1, 2, 3): number of lines, bad lines, and whether it passed.
+
+    An empty corpus has a row too: no lines, none of them bad.
+    """
+    counted = lines_by_corpus.groupBy("n").agg(
+        F.count(F.lit(1)).alias("lines"), F.count(line_problem(F.col("value"))).alias("bad"))
+    corpora = lines_by_corpus.sparkSession.range(1, 4).select(F.col("id").cast("int").alias("n"))
+    return (corpora.join(counted, "n", "left").fillna(0, ["lines", "bad"])
+            .withColumn("passed", F.col("bad") == 0).select("n", "lines", "bad", "passed"))

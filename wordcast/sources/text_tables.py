@@ -34,12 +34,18 @@ def _tab(*parts: Column) -> Column:
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Plain text lines ``(value)`` of files or folders, no quoting or parsing."""
-    return spark.read.text(paths)
+    """Plain text lines ``(value)`` of files or folders, no quoting or parsing.
+
+    Only a line feed ends a line; a carriage return is part of a word.
+    """
+    return spark.read.text(paths, lineSep="\n")
 
 
 def _write_lines(lines: DataFrame, path: str) -> None:
-    lines.write.mode("errorifexists").text(path)
+    """Write lines; one that holds a line feed would not read back, so it fails the job."""
+    value = F.when(F.contains("value", F.lit("\n")), F.raise_error(F.concat(
+        F.lit("a word holds a line feed: "), F.col("value")))).otherwise(F.col("value"))
+    lines.select(value.alias("value")).write.mode("errorifexists").text(path)
 
 
 def _split_line(spark: SparkSession, path: str) -> DataFrame:

@@ -66,6 +66,6 @@ def test_first_word_lookup_reads_one_folder(spark, tmp_path, capsys):
     publish.publish_model_by_first_word(spark, rows, root)
     lookup = publish.lookup_first_word(spark, root, "x")
     plan = _plan(lookup, capsys)
-    assert re.search(r"PartitionFilters: \[isnotnull\(w1_folder#\d+\), \(w1_folder#\d+ = x\)\]",
-                     plan)
+    assert re.search(r"PartitionFilters: \[isnotnull\(w1_folder#\d+\), "
+                     r"\(w1_folder#\d+ = [0-9a-f]{64}\)\]", plan)
     assert [r.w3 for r in lookup.collect()] == ["z"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import PySparkException
 
 from wordcast.operators import sketches
 from wordcast.plans import incremental
@@ -46,7 +47,7 @@ def test_strict_build_stops_on_a_folder_built_before(spark, tmp_path):
         good.union(bad).write.parquet(str(tmp_path / f"gram{n}_lines.parquet"))
     tables, out = CorpusTables.in_folder(str(tmp_path)), str(tmp_path / "out")
     write_model_build(spark, tables, out)
-    with pytest.raises(ValueError, match="key 77"):
+    with pytest.raises(PySparkException, match="key 77"):
         write_model_build(spark, tables, out, strict=True)
 
 

@@ -14,14 +14,12 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wordcast.plans.model_sql import MODEL_CTE
 from wordcast.plans.resumable import build_model_resumable
 from wordcast.session import new_work_dir
 from wordcast.sources import storage
-from wordcast.sources.corpus import (CorpusTables, bad_lines, line_check, read_corpora,
-                                     read_corpus_lines)
+from wordcast.sources.corpus import CorpusTables, line_check, read_corpora, read_records
 
 LOG = logging.getLogger("wordcast")
 
@@ -40,10 +38,9 @@ def write_model_build(spark: SparkSession, tables: CorpusTables, out_root: str,
     for row in spark.read.parquet(check_folder).orderBy("n").collect():
         LOG.info("corpus %d: %d lines, %d skipped as unreadable", row.n, row.lines, row.bad)
         if strict and row.bad:
-            key = bad_lines(read_corpus_lines(spark, tables.path(row.n)), row.n).agg(
-                F.min("key")).first()[0]
-            raise ValueError(f"corpus {row.n} has {row.bad} unreadable lines, the first with "
-                             f"key {key}; a strict build does not start")
+            # Reading strictly fails with an error that names the line's key.
+            read_records(spark, tables.path(row.n), row.n, strict=True).write.format(
+                "noop").mode("overwrite").save()
     return build_model_resumable(spark, tables, root, strict=strict)
 
 

@@ -234,7 +234,8 @@ def test_conversations_read_back_and_share_their_beginnings(spark):
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     formatted, ends = chat.format_conversations(table, ranks)
-    assert formatted.count() == 2 + 3 * 2 + 1
+    # The shared beginning, three endings, and the conversation on its own.
+    assert formatted.count() == 5
     back = {r.conv_id: r for r in chat.read_conversations(formatted, ends, ranks).collect()}
     for conv in (1, 2, 3, 4):
         turns = [(r or "", t or "") for c, _, r, t in rows if c == conv]

@@ -1,8 +1,9 @@
 """Format conversations as prefix trees of tokens.
 
-Conversations that begin with the same turns share them: each distinct turn
-after a given history is a node, and its tokens are emitted once, depth-first,
-in the sequence of its tree.  A node carries the position its tokens have in
+Conversations that begin with the same turns share them.  A node is a run of
+turns that the same conversations pass through, so even a very long
+conversation has few nodes.  The tokens of a node are emitted once,
+depth-first, in the sequence of its tree.  A node carries the position its tokens have in
 the conversation, and the intervals of the sequence that hold its ancestors,
 which are all it may attend to besides itself.
 
@@ -23,6 +24,7 @@ from functools import lru_cache
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StructField, StructType
 
 from wordcast.llm.running import with_total_before
 from wordcast.llm.tables import stored
@@ -63,23 +65,56 @@ def turn_lists(conversations: DataFrame) -> DataFrame:
     return conversations.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
 
-def _nodes_of(turns: list[dict], ranks_file: str, learn_from: str) -> Iterator[tuple]:
-    """(path, position, loss_from, loss_until, tokens) of each turn of a conversation.
-
-    The path holds a hash for every turn so far, each hash covering the whole
-    history; a node's path begins with its parent's.
+def with_passing(lists: DataFrame) -> DataFrame:
+    """Add ``passing``: for each turn, how many conversations share it and all before it."""
+    def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for turns in batch.column(1):
+                key, keys = b"", []
+                for turn in turns.as_py():
+                    said = repr((turn["role"], turn["text"])).encode("utf-8", "surrogatepass")
+                    key = hashlib.blake2b(key + said, digest_size=KEY_BYTES).digest()
+                    keys.append(key)
+                found.append(keys)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(found, pa.list_(pa.binary()))],
+                [*batch.schema.names, "keys"])
+
+    schema = StructType([*lists.schema.fields, StructField("keys", ArrayType(BinaryType()))])
+    keyed = stored(lists.mapInArrow(add_keys, schema), "chat-keys").withColumn(
+        "last", F.element_at("keys", -1))
+    passing = keyed.select(F.explode("keys").alias("key")).groupBy("key").count()
+    # Conversations with the same last key are equal: one of them stands for all.
+    histories = keyed.groupBy("last").agg(F.first("keys").alias("keys")).select(
+        "last", F.posexplode("keys").alias("at", "key"))
+    counts = histories.join(passing, "key").groupBy("last").agg(
+        F.sort_array(F.collect_list(F.struct("at", "count"))).alias("counts"))
+    return keyed.join(counts, "last").select(
+        "conv_id", "turns", "keys", F.col("counts.count").alias("passing"))
+
+
+def _nodes_of(turns: list[dict], keys: list[bytes], passing: list[int], ranks_file: str,
+              learn_from: str) -> Iterator[tuple]:
+    """(path, position, loss_from, loss_until, tokens) of each node of a conversation.
+
+    The path holds the last key of every node so far, each key covering the
+    whole history; a node's path begins with its parent's.
     """
     encode = encoding(ranks_file).encode_ordinary
-    path, key, position = b"", b"", 0
-    for turn in turns:
-        role, text = escaped(turn["role"]), escaped(turn["text"])
-        key = hashlib.blake2b(key + repr((role, text)).encode("utf-8", "surrogatepass"),
-                              digest_size=KEY_BYTES).digest()
-        path += key
-        head, body, tail = encode(f"[INST]{role}\n[/INST]"), encode(text), encode("\n</s>")
-        learnt = len(body) if turn["role"] == learn_from else 0
-        yield path, position, len(head), len(head) + learnt, head + body + tail
-        position += len(head) + len(body) + len(tail)
+    path, position, tokens, starts, ends = b"", 0, [], [], []
+    for i, turn in enumerate(turns):
+        tokens += encode(f"[INST]{escaped(turn['role'])}\n[/INST]")
+        body = encode(escaped(turn["text"]))
+        if turn["role"] == learn_from:
+            starts.append(len(tokens))
+            ends.append(len(tokens) + len(body))
+        tokens += body + encode("\n</s>")
+        if i + 1 == len(turns) or passing[i + 1] != passing[i]:
+            path += keys[i]
+            yield path, position, starts, ends, tokens
+            position += len(tokens)
+            tokens, starts, ends = [], [], []
 
 
 def format_conversations(conversations: DataFrame, ranks_file: str,
@@ -88,18 +123,18 @@ def format_conversations(conversations: DataFrame, ranks_file: str,
 
     First table, a row per node: ``tree``, ``start`` (of its tokens in the
     tree's sequence), ``tokens``, ``position`` (id of its first token; the
-    others count on), ``loss_from`` and ``loss_until`` (its tokens under the
-    loss mask), ``ancestors`` (intervals ``from, until`` of the sequence).
+    others count on), ``loss_from`` and ``loss_until`` (bounds of its stretches
+    of tokens under the loss mask), ``ancestors`` (intervals ``from, until`` of the sequence).
     Second table: ``conv_id, tree, start`` of the conversation's last turn.
     """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, rows = [], []
-            for i, turns in enumerate(batch.column(1)):
-                nodes = list(_nodes_of(turns.as_py(), ranks_file, learn_from))
+            for i, parts in enumerate(zip(*batch.columns[1:])):
+                nodes = list(_nodes_of(*[x.as_py() for x in parts], ranks_file, learn_from))
                 ids += [None] * (len(nodes) - 1) + [i]
                 rows += nodes
-            kinds = (pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()))
+            kinds = (pa.binary(), pa.int64(), *[pa.list_(pa.int32())] * 3)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(ids, pa.int64())),
                  pa.array([i is not None for i in ids], pa.bool_()),
@@ -107,9 +142,9 @@ def format_conversations(conversations: DataFrame, ranks_file: str,
                 ["conv_id", "ends", "path", "position", "loss_from", "loss_until", "tokens"])
 
     kind = conversations.schema["conv_id"].dataType.simpleString()
-    turns = stored(turn_lists(conversations).mapInArrow(
-        split, f"conv_id {kind}, ends boolean, path binary, position long, loss_from long, "
-               "loss_until long, tokens array<int>"), "chat-turns")
+    turns = stored(with_passing(turn_lists(conversations)).mapInArrow(
+        split, f"conv_id {kind}, ends boolean, path binary, position long, loss_from array<int>, "
+               "loss_until array<int>, tokens array<int>"), "chat-turns")
     nodes = stored(turns.drop("conv_id", "ends").dropDuplicates(["path"]), "chat-nodes")
     # The order and the ancestors need no tokens, only their number.
     sizes = nodes.select("path", F.substring("path", 1, KEY_BYTES).alias("tree"),
@@ -165,8 +200,8 @@ def read_conversations(formatted: DataFrame, ends: DataFrame, ranks_file: str) -
                 nodes = nodes.as_py()
                 text = decode([token for node in nodes for token in node["tokens"]])
                 turns = parse_turns(text)
-                learnt = "".join(unescaped(decode(node["tokens"][
-                    node["loss_from"]:node["loss_until"]])) for node in nodes)
+                learnt = "".join(unescaped(decode(node["tokens"][start:end])) for node in nodes
+                                 for start, end in zip(node["loss_from"], node["loss_until"]))
                 said = "".join(f"{role}\n{body}\n" for role, body in turns)
                 rows.append((len(turns), hashlib.sha256(said.encode()).hexdigest(), len(learnt),
                              hashlib.sha256(learnt.encode()).hexdigest(), len(text)))

@@ -58,7 +58,7 @@ def duck(small_dir):
 
 
 def _normalise(value):
-    if value is None:
+    if value is None or value is pd.NaT:
         return None
     if isinstance(value, float):
         if math.isnan(value):

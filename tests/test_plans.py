@@ -39,15 +39,22 @@ def test_model_plan(spark, folder, capsys):
 def test_count_plan_aggregates_partially_before_the_shuffle(spark, folder, capsys):
     plan = _plan(counting.trigram_counts(spark, folder), capsys)
     head = plan.split("\n\n")[0]
-    # Partial and final aggregation around the one shuffle by the triple key
-    # (a small corpus scan may also be spread round-robin before parsing).
+    # Partial and final aggregation around the one shuffle by the triple key.
     assert head.count("HashAggregate") == 2
     assert plan.count("hashpartitioning(") == 1
 
 
-def test_top_words_limit_before_the_shuffle(spark, folder, capsys):
-    plan = _plan(model.top_next_words(spark, folder), capsys)
-    assert "WindowGroupLimit" in plan
+def test_ranking_needs_no_shuffle_of_its_own(spark, folder, capsys):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # join as tables too large to broadcast do
+    try:
+        plan = _plan(model.top_next_words(spark, folder), capsys).split("\n\n")[0]
+    finally:
+        spark.conf.set(threshold, before)
+    # The rows come from the join on the context, dealt as the window needs them.
+    above_the_join = plan[:plan.index("Join")]
+    assert "Window" in above_the_join and "Exchange" not in above_the_join
 
 
 def test_lookup_and_document_plans_stay_in_the_jvm(spark, folder, capsys):

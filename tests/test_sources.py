@@ -8,7 +8,9 @@ from golden import GRAM1, GRAM2, GRAM3, write_corpus
 from wordcast.plans import jobs
 from wordcast.plans.counting import word_counts
 from wordcast.sources import text_tables
-from wordcast.sources.sequencefile import read_sequencefile, sequencefile_to_parquet
+from wordcast.plans.build import build_model_from_delivered
+from wordcast.plans.model import model_of_folder
+from wordcast.sources.sequencefile import read_sequencefile
 
 
 def test_sequencefile_keys_and_text_survive(spark, tmp_path):
@@ -25,9 +27,21 @@ def test_sequencefile_keys_and_text_survive(spark, tmp_path):
     spark.sparkContext.parallelize(small, 1).saveAsSequenceFile(str(tmp_path / "small"))
     assert sorted(tuple(r) for r in read_sequencefile(spark, str(tmp_path / "small")).collect()) \
         == small
-    converted = sequencefile_to_parquet(spark, path, str(tmp_path / "parquet"))
-    assert converted.schema.simpleString() == "struct<key:bigint,value:string>"
-    assert converted.count() == 4
+
+
+def test_build_from_delivered_corpora(spark, tmp_path):
+    folder = write_corpus(spark, str(tmp_path / "corpus"), {1: GRAM1, 2: GRAM2, 3: GRAM3})
+    expected = sorted(model_of_folder(spark, folder).collect())
+    for kind in ("text", "sequence"):
+        paths = [str(tmp_path / kind / f"gram{n}") for n in (1, 2, 3)]
+        for n, path in enumerate(paths, 1):
+            lines = spark.read.parquet(f"{folder}/gram{n}_lines.parquet")
+            if kind == "text":
+                lines.repartition(2).select("value").write.text(path)
+            else:
+                lines.rdd.map(tuple).saveAsSequenceFile(path)
+        built = build_model_from_delivered(spark, paths, str(tmp_path / f"{kind}-out"), kind)
+        assert sorted(built.collect()) == expected and len(expected) == 6
 
 
 def test_word_table_lines(spark, tmp_path):

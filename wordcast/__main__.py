@@ -2,9 +2,11 @@
 
 Commands:
 
-* ``build --corpora DIR --out DIR [--strict]`` -- the whole build: count
-  tables, ranked model, listing file and line report under ``--out``;
-  running it again on the same ``--out`` resumes.
+* ``build --corpora DIR --out DIR [--format F] [--strict]`` -- the whole build:
+  count tables, ranked model, listing file and line report under ``--out``;
+  running it again on the same ``--out`` resumes.  With the format ``sequence``
+  or ``text`` it reads corpora as delivered, in ``gram1``, ``gram2`` and
+  ``gram3`` under DIR.
 * ``top --corpora DIR --out DIR [--k 5]`` -- the top next words of every
   context, written as Parquet.
 * ``answer --corpora DIR --out DIR`` -- answers to the request table, as
@@ -28,6 +30,8 @@ def main(argv: list[str] | None = None) -> None:
         if name != "check":
             sub.add_argument("--out", required=True, help="output folder")
         if name == "build":
+            sub.add_argument("--format", choices=("parquet", "sequence", "text"),
+                             default="parquet")
             sub.add_argument("--strict", action="store_true",
                              help="fail on the first unreadable line")
         if name == "top":
@@ -39,7 +43,11 @@ def main(argv: list[str] | None = None) -> None:
     from wordcast.plans import build, counting, lookups, model
     from wordcast.sources.corpus import CorpusTables
 
-    if args.command == "build":
+    if args.command == "build" and args.format != "parquet":
+        build.build_model_from_delivered(
+            spark, [f"{args.corpora}/gram{n}" for n in (1, 2, 3)], args.out, args.format,
+            args.strict)
+    elif args.command == "build":
         build.write_model_build(spark, CorpusTables.in_folder(args.corpora), args.out,
                                 strict=args.strict)
     elif args.command == "top":

@@ -5,18 +5,13 @@ triples of later years, the natural split for a corpus that grows over time.
 Every measure is a join of the test triples to training counts or to the
 ranked model followed by one aggregation.
 
-Interpolation weights can also be fitted on the held-out triples with the
-EM algorithm (Jelinek-Mercer smoothing): the test triples are bucketed by the
-training count of their context, and per bucket the weights (l3, l2, l1) of
-the trigram, bigram and unigram estimates are re-estimated until they stop
-changing.  Each iteration is one distributed aggregation over a stored
-table; only a few numbers per bucket come back to the driver.
+Interpolation weights can also be fitted on held-out triples: these are
+bucketed by the training count of their context, and
+:mod:`wordcast.operators.mixture` finds the best weights of each bucket.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +50,18 @@ def top_k_accuracy(test_triples: DataFrame, model: DataFrame, k: int = 5) -> Dat
                            F.col("hits") / F.col("test_occurrences")))
 
 
+def covered_accuracy(test_triples: DataFrame, model: DataFrame, k: int = 5) -> DataFrame:
+    """As :func:`top_k_accuracy`, counting only triples whose context the model knows."""
+    known = test_triples.join(model.select("w1", "w2"), ["w1", "w2"], "left_semi")
+    top = model.where(F.col("rank") <= k).select("w1", "w2", "w3", F.lit(True).alias("_hit"))
+    summary = known.join(top, ["w1", "w2", "w3"], "left").agg(
+        F.count(F.lit(1)).alias("covered_triples"),
+        F.coalesce(F.sum("cnt"), F.lit(0)).alias("covered_occurrences"),
+        F.coalesce(F.sum(F.when(F.col("_hit"), F.col("cnt"))), F.lit(0)).alias("hits"))
+    return summary.withColumn("accuracy", F.when(
+        F.col("covered_occurrences") != 0, F.col("hits") / F.col("covered_occurrences")))
+
+
 def heldout_evidence(test_triples: DataFrame, train: CountTables) -> DataFrame:
     """Test triples ``(w1, w2, w3, cnt)`` with training counts (0 when unseen).
 
@@ -133,52 +140,27 @@ def context_bucket(c2: Column) -> Column:
     return F.floor(F.log2(c2.cast("double") + F.lit(1.0))).cast("int")
 
 
-def fit_weights(estimates: DataFrame, max_iterations: int = 50,
-                tolerance: float = 1e-7) -> list[dict]:
-    """EM re-estimation of (l3, l2, l1) per context bucket.
-
-    ``estimates`` holds ``bucket, cnt, p3, p2, p1`` for held-out triples with
-    p1 > 0; it should be a stored table, as every iteration reads it once.
-    Returns one dict per bucket with the fitted weights.
-    """
-    weights = {row["bucket"]: (1 / 3, 1 / 3, 1 / 3)
-               for row in estimates.select("bucket").distinct().collect()}
-    history: dict[int, dict] = {}
-    active = set(weights)
-    for iteration in range(1, max_iterations + 1):
-        if not active:
-            break
-        table = F.create_map(*[x for b in sorted(weights) for x in
-                               (F.lit(b), F.array(*[F.lit(w) for w in weights[b]]))])
-        lam = F.element_at(table, F.col("bucket"))
-        mix = (F.get(lam, 0) * F.col("p3") + F.get(lam, 1) * F.col("p2")
-               + F.get(lam, 2) * F.col("p1"))
-        stats = (estimates.where(F.col("bucket").isin(list(active)))
-                 .select("bucket", "cnt", lam.alias("lam"), mix.alias("mix"), "p3", "p2", "p1")
-                 .groupBy("bucket")
-                 .agg(F.sum("cnt").alias("occ"),
-                      F.sum(F.col("cnt") * F.get("lam", 0) * F.col("p3") / F.col("mix")).alias("r3"),
-                      F.sum(F.col("cnt") * F.get("lam", 1) * F.col("p2") / F.col("mix")).alias("r2"),
-                      F.sum(F.col("cnt") * F.get("lam", 2) * F.col("p1") / F.col("mix")).alias("r1"),
-                      F.sum(F.col("cnt") * F.log("mix")).alias("ll"))
-                 .collect())
-        for row in stats:
-            total = row["r3"] + row["r2"] + row["r1"]
-            new = (row["r3"] / total, row["r2"] / total, row["r1"] / total)
-            change = max(abs(a - b) for a, b in zip(new, weights[row["bucket"]]))
-            weights[row["bucket"]] = new
-            history[row["bucket"]] = {"bucket": row["bucket"], "occurrences": int(row["occ"]),
-                                      "l3": new[0], "l2": new[1], "l1": new[2],
-                                      "iterations": iteration, "log_likelihood": row["ll"]}
-            if change < tolerance:
-                active.discard(row["bucket"])
-    return [history[b] for b in sorted(history)]
-
-
 def bucket_bounds(bucket: int) -> tuple[int, int]:
     """Smallest and largest c2 of a bucket."""
     return (2 ** bucket - 1, 2 ** (bucket + 1) - 2)
 
 
-def finite(value: float) -> float | None:
-    return value if value is not None and math.isfinite(value) else None
+# Contexts are bucketed by their count: below the first bound, from it up, and so on.
+CONTEXT_COUNT_BOUNDS = (100, 1_000, 10_000, 100_000)
+
+
+def count_level(c2: Column) -> Column:
+    """How many of the CONTEXT_COUNT_BOUNDS a context's count reaches."""
+    return sum((F.when(c2 >= bound, 1).otherwise(0) for bound in CONTEXT_COUNT_BOUNDS), F.lit(0))
+
+
+def fitted_scores(evidence: DataFrame, weights: DataFrame) -> DataFrame:
+    """``(w1, w2, w3, prob)`` of complete evidence, weighted by the level of its context.
+
+    ``weights`` holds ``(bucket, l3, l2, l1)``, a row for each level.
+    """
+    prob = (F.col("l3") * F.try_divide("n3", "c2") + F.col("l2") * F.try_divide("n2", "c1")
+            + F.col("l1") * F.try_divide("n1", "c0"))
+    return (evidence.withColumn("bucket", count_level(F.col("c2")))
+            .join(F.broadcast(weights), "bucket")
+            .select("w1", "w2", "w3", prob.alias("prob")).where("prob is not null"))

@@ -1,9 +1,10 @@
 """Ranking next words, model orders and global line positions.
 
 Ranks are computed per context with a window partitioned by ``(w1, w2)``:
-each context is ranked inside one task, and a top-k filter on the rank lets
-Spark insert a per-partition group limit before the shuffle, so even the hot
-context ships at most k rows per map task.
+each context is ranked inside one task.  Large tables come from a sort-merge
+join on the context, already dealt that way, so the window needs no shuffle of
+its own and a hot context stays in one task, with at most one row per distinct
+word.  After a broadcast join a top-k filter runs before the shuffle instead.
 
 Global positions (the line number of a row in a sorted listing) are computed
 without a single-partition window: the rows are range-sorted in parallel and
@@ -39,12 +40,6 @@ def top_next_words(model: DataFrame, k: int = 5) -> DataFrame:
     return model.where(F.col("rank") <= k).select("w1", "w2", "rank", "w3", "prob")
 
 
-def predict_next(model: DataFrame, contexts: DataFrame, k: int = 5) -> DataFrame:
-    """Top ``k`` for a table of chosen contexts ``(w1, w2)``; unseen give no rows."""
-    wanted = contexts.select("w1", "w2").distinct()
-    return top_next_words(model.join(wanted, ["w1", "w2"], "left_semi"), k)
-
-
 def distinct_scores(scored_text: DataFrame) -> DataFrame:
     """One row per distinct ``(w1, w2, w3, prob_text)``, prob parsed back from the text."""
     return (scored_text.select("w1", "w2", "w3", "prob_text").distinct()

@@ -21,17 +21,18 @@ REASON_TOO_MANY = "too_many_words"
 REASON_UNSEEN = "unseen"
 
 
-def tokenised_requests(requests: DataFrame) -> DataFrame:
-    """``(request_id, w1, w2, words, problem)``; ``problem`` null for two-word phrases."""
+def tokenised_requests(requests: DataFrame, *keep: str) -> DataFrame:
+    """``(request_id, w1, w2, problem)`` and the columns ``keep``; ``problem`` is null for
+    two-word phrases."""
     tokens = whitespace_tokens(F.col("phrase"))
-    with_tokens = requests.select("request_id", "phrase", tokens.alias("_tokens"))
+    with_tokens = requests.select("request_id", *keep, "phrase", tokens.alias("_tokens"))
     size = F.size("_tokens")
     problem = (F.when(F.col("phrase").isNull(), F.lit(REASON_NULL))
                .when(size == 0, F.lit(REASON_BLANK))
                .when(size == 1, F.lit(REASON_ONE_WORD))
                .when(size >= 3, F.lit(REASON_TOO_MANY)))
     return with_tokens.select(
-        "request_id",
+        "request_id", *keep,
         F.when(size == 2, F.get("_tokens", 0)).alias("w1"),
         F.when(size == 2, F.get("_tokens", 1)).alias("w2"),
         problem.alias("problem"))
@@ -52,12 +53,34 @@ def answer_requests(requests: DataFrame, top_words: DataFrame) -> DataFrame:
             .select("request_id", "rank", "w1", "w2", "w3", "prob"))
 
 
+def flagged_requests(requests: DataFrame, model_contexts: DataFrame, *by: str) -> DataFrame:
+    """Requests counted by ``by``, and ``reason``: why they get no suggestion, else null.
+
+    Equal phrases are counted before the join, so neither the unusable phrases
+    nor a popular context are many rows in it.
+    """
+    asked = tokenised_requests(requests, *by).groupBy(*by, "w1", "w2", "problem").agg(
+        F.count(F.lit(1)).alias("requests"))
+    seen = model_contexts.select("w1", "w2").distinct().withColumn("_seen", F.lit(True))
+    reason = F.coalesce(F.col("problem"), F.when(F.col("_seen").isNull(), F.lit(REASON_UNSEEN)))
+    return (asked.join(seen, ["w1", "w2"], "left").groupBy(*by, reason.alias("reason"))
+            .agg(F.sum("requests").alias("requests")))
+
+
 def unanswered_requests(requests: DataFrame, model_contexts: DataFrame) -> DataFrame:
     """Requests that get no suggestion, counted per reason."""
-    tokenised = tokenised_requests(requests)
-    seen = model_contexts.select("w1", "w2").distinct().withColumn("_seen", F.lit(True))
-    flagged = tokenised.join(seen, ["w1", "w2"], "left")
-    reason = F.coalesce(F.col("problem"),
-                        F.when(F.col("_seen").isNull(), F.lit(REASON_UNSEEN)))
-    return (flagged.select(reason.alias("reason")).where(F.col("reason").isNotNull())
-            .groupBy("reason").agg(F.count(F.lit(1)).alias("requests")))
+    return flagged_requests(requests, model_contexts).where("reason is not null")
+
+
+def requests_by_hour(requests: DataFrame, model_contexts: DataFrame) -> DataFrame:
+    """Requests and unanswered ones per UTC hour in which they were made.
+
+    Requests without a time form one row with a null hour.
+    """
+    micros = F.unix_micros("requested_at")
+    hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+    flagged = flagged_requests(requests.withColumn("hour", hour), model_contexts, "hour")
+    unanswered = F.coalesce(F.sum(F.when(F.col("reason").isNotNull(), F.col("requests"))), F.lit(0))
+    return flagged.groupBy("hour").agg(
+        F.sum("requests").alias("requests"), unanswered.alias("unanswered")).withColumn(
+        "unanswered_share", F.col("unanswered") / F.col("requests"))

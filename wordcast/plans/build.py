@@ -20,6 +20,7 @@ from wordcast.plans.resumable import build_model_resumable
 from wordcast.session import new_work_dir
 from wordcast.sources import storage
 from wordcast.sources.corpus import CorpusTables, line_check, read_corpora, read_records
+from wordcast.sources.sequencefile import import_corpora
 
 LOG = logging.getLogger("wordcast")
 
@@ -50,4 +51,11 @@ def build_next_word_model(spark: SparkSession, folder: str) -> DataFrame:
                              new_work_dir(spark, "model-build"))
 
 
+def build_model_from_delivered(spark: SparkSession, paths: list[str], out_root: str,
+                               kind: str = "sequence", strict: bool = False) -> DataFrame:
+    """The whole build on corpora as delivered: sequence files or text, for n = 1, 2, 3."""
+    tables = import_corpora(spark, paths, kind, f"{out_root.rstrip('/')}/corpora")
+    return write_model_build(spark, tables, out_root, strict)
+
+
 BUILD_NEXT_WORD_MODEL_SQL = f"WITH {MODEL_CTE} SELECT w1, w2, w3, prob, rank FROM model"

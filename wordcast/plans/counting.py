@@ -20,11 +20,20 @@ def _records(spark: SparkSession, folder: str, n: int) -> DataFrame:
     return corpus.read_records(spark, _tables(folder).path(n), n)
 
 
-def parse_ngram_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed records of all three corpora ``(n, key, ngram, year, match_count)``."""
+def _all_records(spark: SparkSession, folder: str) -> DataFrame:
     return corpus.parse_lines(corpus.read_corpora(spark, _tables(folder)))
 
 
+def parse_ngram_lines(spark: SparkSession, folder: str,
+                      quarantine_path: str | None = None) -> DataFrame:
+    """Typed records of all three corpora ``(n, key, ngram, year, match_count)``.
+
+    Lines that cannot be read are written to a quarantine table first.
+    """
+    quarantine_bad_lines(spark, folder, quarantine_path)
+    return _all_records(spark, folder)
+
+
 def quarantine_bad_lines(spark: SparkSession, folder: str,
                          out_path: str | None = None) -> DataFrame:
     """Write every unreadable line with its reason to a quarantine table.
@@ -80,7 +89,7 @@ def word_counts_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corpus_volume_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    return count_ops.volume_by_year(parse_ngram_lines(spark, folder))
+    return count_ops.volume_by_year(_all_records(spark, folder))
 
 
 def repeated_corpus_lines(spark: SparkSession, folder: str) -> DataFrame:

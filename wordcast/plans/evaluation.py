@@ -1,13 +1,14 @@
 """Held-out evaluation queries: top-5 accuracy, log-likelihood of model
-variants, and interpolation weights fitted by EM."""
+variants, and interpolation weights fitted to later or left-out years."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DoubleType, IntegerType, LongType, StructField, StructType)
+from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, StructField,
+                               StructType)
 
-from wordcast.operators import evaluation
+from wordcast.operators import evaluation, mixture, ranking, scoring
 from wordcast.operators.counts import trigram_counts
 from wordcast.operators.records import ngram_prefix
 from wordcast.plans.model import CountTables, build_count_tables, next_word_model
@@ -33,6 +34,12 @@ def heldout_top5_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.top_k_accuracy(test, next_word_model(train), 5)
 
 
+def heldout_covered_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-five accuracy on later years where the trained model knows the context."""
+    train, test = _split(spark, folder)
+    return evaluation.covered_accuracy(test, next_word_model(train), 5)
+
+
 def heldout_log_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Log-likelihood and perplexity of later years' triples under model variants
     trained on earlier years."""
@@ -47,26 +54,67 @@ FITTED_WEIGHTS = StructType([
     StructField("l3", DoubleType()), StructField("l2", DoubleType()),
     StructField("l1", DoubleType()), StructField("iterations", IntegerType()),
     StructField("log_likelihood", DoubleType()),
+    StructField("converged", BooleanType()),
 ])
 
 
 def fit_interpolation_weights(spark: SparkSession, folder: str) -> DataFrame:
-    """Interpolation weights per context-count bucket, fitted by EM on later years."""
+    """Best interpolation weights per context-count bucket on later years."""
     train, test = _split(spark, folder)
     estimates = evaluation.with_estimates(evaluation.heldout_evidence(test, train))
-    usable = estimates.where(F.col("p1") > 0).select(
+    usable = estimates.where("p1 > 0 and cnt > 0").select(
         evaluation.context_bucket(F.col("c2")).alias("bucket"), "cnt", "p3", "p2", "p1")
-    # Every EM iteration reads the held-out table once, so it is written once
-    # as Parquet under the checkpoint root instead of being recomputed.
-    table = new_work_dir(spark, "heldout-estimates")
-    usable.write.parquet(table)
-    fitted = evaluation.fit_weights(spark.read.parquet(table))
-    rows = [(r["bucket"], *evaluation.bucket_bounds(r["bucket"]), r["occurrences"], r["l3"],
-             r["l2"], r["l1"], r["iterations"], evaluation.finite(r["log_likelihood"]))
-            for r in fitted]
+    fits = mixture.fit_weights(_stored(usable, "heldout-estimates"))
+    rows = [(bucket, *evaluation.bucket_bounds(bucket), fit.occurrences, *fit.weights.tolist(),
+             fit.rounds, fit.log_likelihood, fit.converged) for bucket, fit in sorted(fits.items())]
     return spark.createDataFrame(rows, FITTED_WEIGHTS)
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table that is read many times, and read it back."""
+    table = new_work_dir(df.sparkSession, name)
+    df.write.parquet(table)
+    return df.sparkSession.read.parquet(table)
+
+
+def _ranked_by_fit(counts: CountTables, weights: DataFrame) -> DataFrame:
+    evidence = scoring.trigram_evidence(counts.trigrams, counts.bigrams, counts.unigrams,
+                                        counts.c0())
+    return ranking.rank_next_words(evaluation.fitted_scores(evidence, weights))
+
+
+def fitted_model_top_words(spark: SparkSession, folder: str, out_root: str | None = None
+                           ) -> DataFrame:
+    """The five next words of every context under weights fitted on left-out years.
+
+    Years that end in 0 fit the weights and those that end in 5 test them;
+    the counts for both come from all other years.  ``out_root`` gets the tables
+    ``weights`` (per level of context count) and ``accuracy`` (of the fitted
+    and the fixed formula); the words returned use the counts of all years.
+    """
+    out_root = out_root or new_work_dir(spark, "fitted-model")
+    tables = CorpusTables.in_folder(folder)
+    records = [read_records(spark, tables.path(n), n) for n in (1, 2, 3)]
+    train = build_count_tables(*[part.where("year % 5 <> 0") for part in records])
+    fitting, test = [trigram_counts(ngram_prefix(records[2].where(f"year % 10 = {digit}"), 3))
+                     for digit in (0, 5)]
+    estimates = evaluation.with_estimates(evaluation.heldout_evidence(fitting, train))
+    usable = estimates.where("c2 > 0 and cnt > 0 and p3 + p2 + p1 > 0").select(
+        evaluation.count_level(F.col("c2")).alias("bucket"), "cnt", "p3", "p2", "p1")
+    fits = mixture.fit_weights(_stored(usable, "fitting-estimates"))
+    equal = [1 / 3] * 3
+    rows = [(level, *(fits[level].weights.tolist() if level in fits else equal))
+            for level in range(len(evaluation.CONTEXT_COUNT_BOUNDS) + 1)]
+    spark.createDataFrame(rows, "bucket int, l3 double, l2 double, l1 double").coalesce(
+        1).write.parquet(f"{out_root}/weights")
+    weights = spark.read.parquet(f"{out_root}/weights")
+    measured = [evaluation.top_k_accuracy(test, model, 5).withColumn("formula", F.lit(name))
+                for name, model in (("fitted", _ranked_by_fit(train, weights)),
+                                    ("fixed", next_word_model(train)))]
+    measured[0].unionByName(measured[1]).write.parquet(f"{out_root}/accuracy")
+    return ranking.top_next_words(_ranked_by_fit(build_count_tables(*records), weights), 5)
+
+
 HELDOUT_SPLIT_CTE = CORPUS_RECORDS_CTE + r""",
 unigrams AS (SELECT w, CAST(sum(match_count) AS BIGINT) AS cnt FROM unigram_tokens
              WHERE year < 2000 GROUP BY w),
@@ -95,3 +143,12 @@ SELECT CAST(count(*) AS BIGINT) AS test_triples,
        CASE WHEN coalesce(sum(t), 0) > 0
             THEN coalesce(sum(CASE WHEN hit THEN t END), 0) / sum(t) END AS accuracy
 FROM joined"""
+
+HELDOUT_COVERED_ACCURACY_SQL = f"""WITH {HELDOUT_SPLIT_CTE}, {MODEL_FROM_COUNTS_CTE},
+known AS (SELECT t.*, EXISTS (SELECT 1 FROM model m WHERE m.w1 = t.w1 AND m.w2 = t.w2
+                              AND m.w3 = t.w3 AND m.rank <= 5) AS hit
+          FROM test t WHERE EXISTS (SELECT 1 FROM model m WHERE m.w1 = t.w1 AND m.w2 = t.w2)),
+sums AS (SELECT count(*) AS covered_triples, CAST(coalesce(sum(t), 0) AS BIGINT) AS covered_occurrences,
+                CAST(coalesce(sum(CASE WHEN hit THEN t END), 0) AS BIGINT) AS hits FROM known)
+SELECT *, CASE WHEN covered_occurrences <> 0 THEN hits / covered_occurrences END AS accuracy
+FROM sums"""

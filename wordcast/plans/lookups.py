@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wordcast import schemas
 from wordcast.operators import ranking
 from wordcast.operators import requests as request_ops
-from wordcast.plans.model import model_of_folder
+from wordcast.plans.model import corpus_count_tables, next_word_model
 from wordcast.plans.model_sql import MODEL_CTE
 from wordcast.sources.corpus import CorpusTables
 
@@ -16,26 +16,40 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.CONTEXT_REQUESTS).parquet(path)
 
 
+def _requests_and_model(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The requests, and the model of the contexts that they ask for.
+
+    A context's scores and ranks need its own triples only, so other triples
+    are left out before they are scored; pair and word counts stay whole.
+    """
+    tables = CorpusTables.in_folder(folder)
+    requests = read_requests(spark, tables.requests)
+    counts = corpus_count_tables(spark, tables)
+    asked = request_ops.requested_contexts(requests)
+    counts.trigrams = counts.trigrams.join(asked, ["w1", "w2"], "left_semi")
+    return requests, next_word_model(counts)
+
+
 def answer_context_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The five most likely next words for every request phrase."""
-    tables = CorpusTables.in_folder(folder)
-    top = ranking.top_next_words(model_of_folder(spark, folder), 5)
-    return request_ops.answer_requests(read_requests(spark, tables.requests), top)
+    requests, model = _requests_and_model(spark, folder)
+    return request_ops.answer_requests(requests, ranking.top_next_words(model, 5))
 
 
 def predict_next(spark: SparkSession, folder: str) -> DataFrame:
     """The five most likely next words of every distinct requested context."""
-    tables = CorpusTables.in_folder(folder)
-    contexts = request_ops.requested_contexts(read_requests(spark, tables.requests))
-    return ranking.predict_next(model_of_folder(spark, folder), contexts, 5)
+    _, model = _requests_and_model(spark, folder)
+    return ranking.top_next_words(model, 5)
 
 
 def requests_without_answer(spark: SparkSession, folder: str) -> DataFrame:
     """Unanswered requests counted by reason."""
-    tables = CorpusTables.in_folder(folder)
-    model = model_of_folder(spark, folder)
-    return request_ops.unanswered_requests(read_requests(spark, tables.requests),
-                                           model.select("w1", "w2"))
+    return request_ops.unanswered_requests(*_requests_and_model(spark, folder))
+
+
+def context_requests_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Request volume and the share of unanswered requests per hour."""
+    return request_ops.requests_by_hour(*_requests_and_model(spark, folder))
 
 
 REQUEST_TOKENS_CTE = r"""
@@ -75,3 +89,14 @@ reasons AS (
 )
 SELECT reason, CAST(count(*) AS BIGINT) AS requests FROM reasons
 WHERE reason IS NOT NULL GROUP BY reason"""
+
+CONTEXT_REQUESTS_BY_HOUR_SQL = f"""WITH {MODEL_CTE}, {REQUEST_TOKENS_CTE},
+flags AS (
+    SELECT make_timestamp(epoch_us(c.requested_at) - epoch_us(c.requested_at) % 3600000000) AS hour,
+           r.problem IS NOT NULL OR NOT EXISTS (
+               SELECT 1 FROM model m WHERE m.w1 = r.w1 AND m.w2 = r.w2) AS unanswered
+    FROM requests r JOIN context_requests c USING (request_id)
+)
+SELECT hour, count(*) AS requests, CAST(sum(unanswered::INTEGER) AS BIGINT) AS unanswered,
+       sum(unanswered::INTEGER) / count(*) AS unanswered_share
+FROM flags GROUP BY hour"""

@@ -1,20 +1,20 @@
-"""Corpora delivered as Hadoop sequence files of (long key, text value) records.
+"""Corpora as delivered: Hadoop sequence files of (long key, text value), or text lines.
 
 Spark has no DataFrame reader for sequence files, so records come in through
-``SparkContext.sequenceFile`` and are converted to a DataFrame; every record
-crosses into Python once.  Read a delivered corpus once with
-:func:`sequencefile_to_parquet` and run the jobs on the Parquet copy, which
-gives column pruning, predicate pushdown and vectorised scans.
+``SparkContext.sequenceFile`` and every record crosses into Python once.  Jobs
+therefore run on a Parquet copy (:func:`import_corpora`), which gives column
+pruning and vectorised scans.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordcast import schemas
-
-LONG_WRITABLE = "org.apache.hadoop.io.LongWritable"
-TEXT = "org.apache.hadoop.io.Text"
+from wordcast.sources import storage
+from wordcast.sources.corpus import CorpusTables
+from wordcast.sources.text_tables import read_lines
 
 
 def read_sequencefile(spark: SparkSession, path: str, min_partitions: int | None = None
@@ -25,11 +25,24 @@ def read_sequencefile(spark: SparkSession, path: str, min_partitions: int | None
     decoded as UTF-8, tabs and quotes included.
     """
     records = spark.sparkContext.sequenceFile(path, minSplits=min_partitions)
-    return spark.createDataFrame(records.map(lambda kv: (int(kv[0]), kv[1])),
-                                 schema=schemas.CORPUS_LINES)
+    return spark.createDataFrame(records, schemas.CORPUS_LINES, verifySchema=False)
+
+
+def read_text_corpus(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of a plain-text corpus, with made-up keys that differ from each other."""
+    return read_lines(spark, path).select(F.monotonically_increasing_id().alias("key"), "value")
+
 
+READERS = {"sequence": read_sequencefile, "text": read_text_corpus}
 
-def sequencefile_to_parquet(spark: SparkSession, path: str, out_path: str) -> DataFrame:
-    """Convert a sequence-file corpus to a Parquet corpus table; returns it."""
-    read_sequencefile(spark, path).write.mode("errorifexists").parquet(out_path)
-    return spark.read.schema(schemas.CORPUS_LINES).parquet(out_path)
+
+def import_corpora(spark: SparkSession, paths: list[str], kind: str, root: str) -> CorpusTables:
+    """Copy the delivered 1-, 2- and 3-gram corpora to Parquet tables under ``root``.
+
+    ``kind`` is one of READERS.  A corpus that was copied whole before is not
+    copied again.
+    """
+    tables = [storage.ensure_stage(
+        spark, f"{root.rstrip('/')}/gram{n}", lambda path=path: READERS[kind](spark, path),
+        lambda df, folder: df.write.parquet(folder))[0] for n, path in enumerate(paths, 1)]
+    return CorpusTables(*tables)

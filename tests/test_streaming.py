@@ -8,7 +8,7 @@ from golden import line
 from wordcast.plans.model import build_count_tables, next_word_model
 from wordcast.sources.corpus import parse_lines
 from wordcast.streaming import counting, serving
-from wordcast.streaming.tables import write_changes
+from wordcast.streaming.tables import write_sums
 
 
 def _drop_file(spark, folder, name, rows):
@@ -40,8 +40,8 @@ def test_word_counts_resume_after_restart(spark, tmp_path):
 def test_replayed_batch_is_stored_once(spark, tmp_path):
     batch = spark.createDataFrame([("a", 1)], "w string, cnt long")
     root = str(tmp_path / "changes")
-    assert write_changes(batch, 0, root)
-    assert not write_changes(batch, 0, root)
+    assert write_sums(batch, 0, root, ["w"], "cnt")
+    assert not write_sums(batch, 0, root, ["w"], "cnt")
 
 
 def test_trigram_counts_include_late_lines(spark, tmp_path):
@@ -92,15 +92,23 @@ def test_request_answers_exactly_once(spark, tmp_path):
 
 def test_compacted_table_reads_like_the_change_log(spark, tmp_path):
     from wordcast import schemas
-    from wordcast.streaming.tables import changes_sink, read_latest
+    from wordcast.streaming.tables import sums_sink, read_sums
     root = str(tmp_path / "table")
-    sink = changes_sink(root, ["w"], "cnt", schemas.UNIGRAMS, compact_every=2)
-    # Made-up running totals as an update-mode aggregation would emit them.
+    sink = sums_sink(root, ["w"], "cnt", schemas.UNIGRAMS, compact_every=2)
+    # Made-up counts of five micro-batches.
     batches = [[("a", 1), ("b", 2)], [("a", 3)], [("c", 1)], [("b", 5), ("c", 2)], [("d", 7)]]
     for batch_id, rows in enumerate(batches):
         sink(spark.createDataFrame(rows, "w string, cnt long"), batch_id)
     # A replay of a compacted batch stores nothing again.
     sink(spark.createDataFrame([("a", 3)], "w string, cnt long"), 1)
-    got = {r.w: r.cnt for r in read_latest(spark, root, ["w"], "cnt", schemas.UNIGRAMS).collect()}
-    assert got == {"a": 3, "b": 5, "c": 2, "d": 7}
+    got = {r.w: r.cnt for r in read_sums(spark, root, ["w"], "cnt", schemas.UNIGRAMS).collect()}
+    assert got == {"a": 4, "b": 7, "c": 3, "d": 7}
     assert os.path.isdir(os.path.join(root, "snapshots"))
+
+
+def test_total_is_zero_without_words(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    _drop_file(spark, landing, "f1", [(1, "no count")])  # a made-up unreadable line
+    table = str(tmp_path / "table")
+    counting.start_word_counts(spark, landing + "/*", table, str(tmp_path / "ckpt")).awaitTermination()
+    assert [tuple(r) for r in counting.read_word_counts(spark, table).collect()] == [("*", 0)]

@@ -1,9 +1,8 @@
 """Streaming counts: word counts with the corpus total, and triple counts.
 
 Corpus lines arrive as Parquet files in a landing folder.  Each query parses
-them exactly like the batch jobs (bad lines skipped), keeps running sums in
-Spark's state store (checkpointed, so a restart resumes where it stopped) and
-stores the changed sums of every micro-batch in a keyed table.  Lines are
+them exactly like the batch jobs (bad lines skipped) and stores the sums of every
+micro-batch once; readers add them up.  A restart resumes where it stopped.  Lines are
 summed whatever their year, so late corrections for old years simply add to
 their n-gram.
 """
@@ -18,7 +17,7 @@ from wordcast import schemas
 from wordcast.functions.text import TOTAL_WORD, ngram_tokens
 from wordcast.operators.records import ngram_prefix
 from wordcast.sources.corpus import parse_lines
-from wordcast.streaming.tables import changes_sink, read_latest
+from wordcast.streaming.tables import read_sums, sums_sink
 
 
 def corpus_line_stream(spark: SparkSession, source: str,
@@ -43,10 +42,10 @@ def word_total_rows(records: DataFrame) -> DataFrame:
     return with_words.where(F.size("_w") > 0).select(F.inline(entries))
 
 
-def _start(aggregated: DataFrame, table_root: str, checkpoint: str, name: str,
+def _start(weights: DataFrame, table_root: str, checkpoint: str, name: str,
            keys: list[str], schema, available_now: bool = True) -> StreamingQuery:
-    writer = (aggregated.writeStream.outputMode("update")
-              .foreachBatch(changes_sink(table_root, keys, "cnt", schema))
+    writer = (weights.writeStream.outputMode("append")
+              .foreachBatch(sums_sink(table_root, keys, "cnt", schema))
               .option("checkpointLocation", checkpoint)
               .queryName(name))
     if available_now:
@@ -59,13 +58,15 @@ def start_word_counts(spark: SparkSession, source: str, table_root: str, checkpo
                       available_now: bool = True) -> StreamingQuery:
     """Keep ``(w, cnt)`` current, including the ``*`` row holding the corpus total."""
     records = parse_lines(corpus_line_stream(spark, source, max_files_per_trigger), 1)
-    sums = word_total_rows(records).groupBy("w").agg(F.sum("weight").cast("long").alias("cnt"))
-    return _start(sums, table_root, checkpoint, "word_counts", ["w"], schemas.UNIGRAMS,
+    return _start(word_total_rows(records).withColumnRenamed("weight", "cnt"), table_root, checkpoint, "word_counts", ["w"], schemas.UNIGRAMS,
                   available_now)
 
 
 def read_word_counts(spark: SparkSession, table_root: str) -> DataFrame:
-    return read_latest(spark, table_root, ["w"], "cnt", schemas.UNIGRAMS)
+    """Word counts and the ``*`` row, which is 0 before the first word arrives."""
+    counts = read_sums(spark, table_root, ["w"], "cnt", schemas.UNIGRAMS)
+    nothing = spark.createDataFrame([(TOTAL_WORD, 0)], schemas.UNIGRAMS)
+    return counts.unionByName(nothing.join(counts.where(F.col("w") == TOTAL_WORD), "w", "left_anti"))
 
 
 def start_trigram_counts(spark: SparkSession, source: str, table_root: str, checkpoint: str,
@@ -73,11 +74,10 @@ def start_trigram_counts(spark: SparkSession, source: str, table_root: str, chec
                          available_now: bool = True) -> StreamingQuery:
     """Keep ``(w1, w2, w3, cnt)`` current."""
     records = parse_lines(corpus_line_stream(spark, source, max_files_per_trigger), 3)
-    sums = (ngram_prefix(records, 3).groupBy("w1", "w2", "w3")
-            .agg(F.sum("match_count").cast("long").alias("cnt")))
-    return _start(sums, table_root, checkpoint, "trigram_counts", ["w1", "w2", "w3"],
+    weights = ngram_prefix(records, 3).drop("key").withColumnRenamed("match_count", "cnt")
+    return _start(weights, table_root, checkpoint, "trigram_counts", ["w1", "w2", "w3"],
                   schemas.TRIGRAMS, available_now)
 
 
 def read_trigram_counts(spark: SparkSession, table_root: str) -> DataFrame:
-    return read_latest(spark, table_root, ["w1", "w2", "w3"], "cnt", schemas.TRIGRAMS)
+    return read_sums(spark, table_root, ["w1", "w2", "w3"], "cnt", schemas.TRIGRAMS)

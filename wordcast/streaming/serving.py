@@ -28,7 +28,7 @@ from wordcast.plans.model import next_word_model
 from wordcast.sources import storage
 from wordcast.sources.corpus import parse_lines
 from wordcast.streaming.counting import corpus_line_stream
-from wordcast.streaming.tables import COMPACT_EVERY, compact, read_latest, write_changes
+from wordcast.streaming.tables import COMPACT_EVERY, compact, read_sums, write_sums
 
 
 def _length_rows(lines: DataFrame, n: int) -> DataFrame:
@@ -50,7 +50,7 @@ COUNT_KEYS = ["n", "w1", "w2", "w3"]
 
 
 def read_stream_counts(spark: SparkSession, counts_root: str) -> DataFrame:
-    return read_latest(spark, counts_root, COUNT_KEYS, "cnt", schemas.COUNTS_BY_LENGTH)
+    return read_sums(spark, counts_root, COUNT_KEYS, "cnt", schemas.COUNTS_BY_LENGTH)
 
 
 def publish_model(spark: SparkSession, counts_root: str, model_root: str) -> str:
@@ -70,21 +70,26 @@ def read_published(spark: SparkSession, model_root: str) -> DataFrame:
 def start_model_refresh(spark: SparkSession, sources: dict[int, str], counts_root: str,
                         model_root: str, checkpoint: str,
                         max_files_per_trigger: int | None = None,
-                        available_now: bool = True) -> StreamingQuery:
-    """Keep counts of the three corpora current and republish the model."""
+                        available_now: bool = True, refresh_every: int = 1) -> StreamingQuery:
+    """Keep counts of the three corpora current and republish the model.
+
+    The model is rebuilt after every ``refresh_every`` micro-batches;
+    :func:`publish_model` brings it up to date at any other time.
+    """
     rows = None
     for n in (1, 2, 3):
         part = _length_rows(corpus_line_stream(spark, sources[n], max_files_per_trigger), n)
         rows = part if rows is None else rows.unionByName(part)
-    sums = rows.groupBy("n", "w1", "w2", "w3").agg(F.sum("weight").cast("long").alias("cnt"))
+    weights = rows.withColumnRenamed("weight", "cnt")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch, batch_id, counts_root)
+        write_sums(batch, batch_id, counts_root, COUNT_KEYS, "cnt")
         if (batch_id + 1) % COMPACT_EVERY == 0:
             compact(batch.sparkSession, counts_root, COUNT_KEYS, "cnt", schemas.COUNTS_BY_LENGTH)
-        publish_model(batch.sparkSession, counts_root, model_root)
+        if (batch_id + 1) % refresh_every == 0:
+            publish_model(batch.sparkSession, counts_root, model_root)
 
-    writer = (sums.writeStream.outputMode("update").foreachBatch(refresh)
+    writer = (weights.writeStream.outputMode("append").foreachBatch(refresh)
               .option("checkpointLocation", checkpoint).queryName("model_refresh"))
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -1,12 +1,12 @@
-"""Keyed tables kept current by streaming queries, and their idempotent sink.
+"""Keyed sums kept current by streaming queries, and their idempotent sink.
 
-A streaming aggregation in update mode emits, per micro-batch, the new
-running value of every key the batch touched.  ``changes_sink`` stores those
-rows under ``root/batch-<id>/attempt-<...>``; a micro-batch that Spark replays
-after a restart finds its complete attempt and writes nothing, and an attempt
+The sink adds up each micro-batch by key and stores the sums under
+``root/batch-<id>/attempt-<...>``; a micro-batch that Spark replays after a
+restart finds its complete attempt and writes nothing, and an attempt
 interrupted while writing never gets its ``_SUCCESS`` marker and is never
-read.  The table (``read_latest``) is the newest value of every key across all
-complete batches.
+read.  The table (``read_sums``) is the sum of every key over all complete
+batches.  So the streaming query keeps no state of its own, however many keys
+there are.
 
 Every ``compact_every`` micro-batches the sink folds the table into a
 snapshot (published atomically under ``root/snapshots``) that records the
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from wordcast.sources import storage
 
-BATCH_COLUMN = "batch_id"
 SNAPSHOTS = "snapshots"
 COMPACT_EVERY = 50
 
@@ -33,23 +32,23 @@ def _batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch-{batch_id:012d}"
 
 
-def write_changes(batch: DataFrame, batch_id: int, root: str) -> bool:
-    """Store one micro-batch of changed rows once; False if already stored."""
+def write_sums(batch: DataFrame, batch_id: int, root: str, keys: list[str], value: str) -> bool:
+    """Store the sums of one micro-batch once; False if already stored."""
     spark = batch.sparkSession
     folder = _batch_folder(root, batch_id)
     if storage.complete_attempt(spark, folder) is not None:
         return False
-    rows = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-    storage.write_attempt(folder, lambda target: rows.write.parquet(target))
+    sums = batch.groupBy(*keys).agg(F.sum(value).alias(value))
+    storage.write_attempt(folder, lambda target: sums.write.parquet(target))
     return True
 
 
-def changes_sink(root: str, keys: list[str], value: str, schema,
+def sums_sink(root: str, keys: list[str], value: str, schema,
                  compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function storing each micro-batch's changed rows and
+    """A ``foreachBatch`` function storing each micro-batch's sums and
     compacting the table every ``compact_every`` batches."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch, batch_id, root)
+        write_sums(batch, batch_id, root, keys, value)
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact(batch.sparkSession, root, keys, value, schema)
     return sink
@@ -79,9 +78,9 @@ def complete_batches(spark: SparkSession, root: str, after: int = -1) -> list[st
     return folders
 
 
-def read_latest(spark: SparkSession, root: str, keys: list[str], value: str,
-                schema) -> DataFrame:
-    """The newest ``value`` of every key: the newest snapshot plus later batches."""
+def read_sums(spark: SparkSession, root: str, keys: list[str], value: str,
+              schema) -> DataFrame:
+    """The sum of ``value`` for every key: the newest snapshot plus later batches."""
     snapshot, upto = _snapshot(spark, root)
     parts = [spark.read.parquet(f) for f in complete_batches(spark, root, upto)]
     if snapshot is not None:
@@ -91,21 +90,20 @@ def read_latest(spark: SparkSession, root: str, keys: list[str], value: str,
     changes = parts[0]
     for part in parts[1:]:
         changes = changes.unionByName(part)
-    latest = changes.groupBy(*keys).agg(
-        F.max_by(F.col(value), F.col(BATCH_COLUMN)).alias(value))
-    return latest.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    sums = changes.groupBy(*keys).agg(F.sum(value).alias(value))
+    return sums.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 def compact(spark: SparkSession, root: str, keys: list[str], value: str, schema) -> None:
     """Publish the current table as a snapshot covering all complete batches."""
-    done = [_batch_id(n) for n in storage.list_names(spark, root)
-            if n.startswith("batch-")
-            and storage.complete_attempt(spark, f"{root.rstrip('/')}/{n}") is not None]
+    _, covered = _snapshot(spark, root)
+    later = [_batch_id(n) for n in storage.list_names(spark, root)
+             if n.startswith("batch-") and _batch_id(n) > covered]
+    done = [n for n in later if storage.complete_attempt(spark, _batch_folder(root, n)) is not None]
     if not done:
         return
     upto = max(done)
-    table = read_latest(spark, root, keys, value, schema).withColumn(
-        BATCH_COLUMN, F.lit(upto).cast("long"))
+    table = read_sums(spark, root, keys, value, schema)
 
     def write(folder: str) -> None:
         table.write.parquet(f"{folder}/rows")

@@ -97,6 +97,37 @@ def test_lines_shared_by_many_documents_are_removed(spark):
     assert not any(menu in text for text in kept.values())
 
 
+def near_copies(rng, copies, lines, line_words):
+    """Copies of one text, each with a word changed in two of its lines."""
+    text = [words(rng, line_words).split() for _ in range(lines)]
+    for _ in range(copies):
+        changed = [list(line) for line in text]
+        for line in rng.sample(changed, 2):
+            line[rng.randrange(line_words)] = "changed" + words(rng, 1)
+        yield "\n".join(map(" ".join, changed))
+
+
+def test_near_copies_are_not_boilerplate_but_their_menu_is(spark):
+    rng = random.Random(9)
+    menu = "home\nabout us\ncontact"
+    copies = list(near_copies(rng, 30, 8, 15))
+    rows = [(i, f"{menu}\n{text}", "en", "h", 0) for i, text in enumerate(copies)]
+    rows += [(100 + i, f"{menu}\n{words(rng, 30)}", "en", "h", 0) for i in range(20)]
+    kept = {row.doc_id: row.text for row in line_frequency.cleaned_documents(
+        spark.createDataFrame(rows, DOCS)).collect()}
+    assert {i: kept.get(i) for i in range(30)} == dict(enumerate(copies))
+    assert len(kept) == 50 and not any("about us" in text for text in kept.values())
+
+
+def test_the_limit_for_lines_grows_with_the_host(spark):
+    rng = random.Random(10)
+    rows = [(i, ("read more\n" if i < 15 else "") + words(rng, 20), "en", host, 0)
+            for host, n in (("small", 20), ("large", 800)) for i in range(n)]
+    found = line_frequency.judge_documents(spark.createDataFrame(rows, DOCS)).where(
+        "boilerplate_words > 0")
+    assert found.count() == 15
+
+
 def plain_fingerprint(text, size=4):
     parts = (text or "").encode().lower().split()
     shingles = [b" ".join(parts[i:i + size]) for i in range(max(1, len(parts) - size + 1))]

@@ -2,12 +2,15 @@
 
 A line that many different documents of one host share is boilerplate (menus,
 licence notes, "read more").  Lines are normalised and hashed, the distinct
-documents per host and line are counted, lines above the limit are removed,
-and a document that loses most of its words that way is rejected.
-
-Documents with equal text count once per line: a document that was copied a
-thousand times is a matter for deduplication, not boilerplate.  For the same
-reason paragraphs longer than ``max_line_words`` are never boilerplate.
+documents per host and line are counted, lines above the limit (a share of the
+host's documents, with a minimum) are removed, and a document that loses most
+of its words that way is rejected.
+
+Copies are a matter for deduplication, not boilerplate.  Equal texts count once
+per line, and near copies do not count: what surrounds the line must be the
+document's own.  A line is not a document's own if many texts of the host hold
+it, or its first or last words, which a line keeps when a word in it is changed.
+Paragraphs longer than ``max_line_words`` are never boilerplate.
 """
 
 from __future__ import annotations
@@ -83,14 +86,22 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(normalised(line))
 
 
+def _end(line: Column, words: int) -> Column:
+    """Hash of the first (or, if negative, last) words of a line, at most half of it."""
+    half = F.greatest(F.lit(1), F.floor((F.regexp_count(line, F.lit(" ")) + 1) / 2)).cast("int")
+    number = F.least(half, F.lit(abs(words))) * (1 if words > 0 else -1)
+    return F.xxhash64(F.lit(words), F.call_function("substring_index", line, F.lit(" "), number))
+
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """One narrow row per document: key, figures, and its lines as (hash, words)."""
-    line = F.transform(_lines(F.col("text")), lambda x: F.struct(
-        _line_hash(x).alias("hash"), F.regexp_count(x, F.lit(r"\S+")).alias("words")))
+    """One narrow row per document: key, figures, and its lines as (hash, head, tail, words)."""
+    line = F.transform(F.transform(_lines(F.col("text")), normalised), lambda x: F.struct(
+        F.xxhash64(x).alias("hash"), _end(x, WINDOW).alias("head"), _end(x, -WINDOW).alias("tail"),
+        F.regexp_count(x, F.lit(r"\S+")).alias("words")))
     return stored(
         with_row_key(docs).select(
             *ROW_KEY, "doc_id", F.col("source").alias("host"),
@@ -99,18 +110,46 @@ def measure(docs: DataFrame) -> DataFrame:
         .select(*ROW_KEY, "doc_id", "host", "text_hash", "lines", "figures.*"), "quality-figures")
 
 
-def boilerplate_lines(measured: DataFrame, max_documents: int, max_line_words: int) -> DataFrame:
-    """Lines (host, hash) that more than ``max_documents`` different texts of a host hold."""
-    lines = measured.select("host", "text_hash", F.explode("lines").alias("line"))
-    lines = lines.where(F.col("line.words").between(1, max_line_words))
-    return (lines.select("host", "text_hash", "line.hash").distinct()
-            .groupBy("host", "hash").agg(F.count("*").alias("documents"))
-            .where(F.col("documents") > max_documents))
-
-
-def judge_documents(docs: DataFrame, max_documents: int = 10, max_line_words: int = 40,
-                    least_left: float = 0.5, least_words: int = 10,
-                    most_repeated_percent: int = 20) -> DataFrame:
+def _limits(measured: DataFrame, max_documents: int, max_share: float) -> DataFrame:
+    """How many different texts of each host may hold a line."""
+    return (measured.select("host", "text_hash").distinct().groupBy("host")
+            .agg(F.greatest(F.lit(float(max_documents)), max_share * F.count("*")).alias("limit")))
+
+
+def boilerplate_lines(measured: DataFrame, max_documents: int, max_share: float,
+                      max_line_words: int, least_own: float = 0.25) -> DataFrame:
+    """Lines (host, hash) that more texts with words of their own hold than the host's limit."""
+    pieces = F.array("line.hash", "line.head", "line.tail")
+    lines = measured.select("host", "text_hash", "n_words", F.posexplode("lines").alias(
+        "position", "line")).where(F.col("line.words").between(1, max_line_words))
+    lines = lines.select("host", "text_hash", "n_words", "position", "line.hash", "line.words",
+                         F.explode(pieces).alias("piece"))
+    # Half the limit, as some copies differ in the piece itself.
+    familiar = (lines.select("host", "text_hash", "piece").distinct()
+                .groupBy("host", "piece").agg(F.count("*").alias("texts"))
+                .where(2 * F.col("texts") > max_documents))
+    a, b = familiar.alias("a"), _limits(measured, max_documents, max_share).alias("b")
+    familiar = stored(a.join(b, same(F.col("a.host"), F.col("b.host"))).where(
+        "2 * texts > limit").select("a.host", "piece", "texts", "limit"), "quality-pieces")
+    a, b = lines.alias("a"), familiar.alias("b")
+    frequent = (F.col("a.piece") == F.col("hash")) & (F.col("texts") > F.col("limit"))
+    texts = (a.join(b, same(F.col("a.host"), F.col("b.host"))
+                    & (F.col("a.piece") == F.col("b.piece")))
+             .groupBy("a.host", "text_hash", "n_words")
+             .agg(F.collect_set(F.struct("position", "words")).alias("familiar"),
+                  F.collect_set(F.when(frequent, F.struct("hash", "limit"))).alias("frequent")))
+    own = F.col("n_words") - F.aggregate("familiar", F.lit(0).cast("long"),
+                                         lambda total, x: total + x["words"])
+    return (texts.where(own >= least_own * F.col("n_words"))
+            .select("host", F.explode("frequent").alias("line"))
+            .groupBy("host", "line.hash").agg(F.count("*").alias("documents"),
+                                              F.max("line.limit").alias("limit"))
+            .where("documents > limit").select("host", "hash", "documents"))
+
+
+def judge_documents(docs: DataFrame, max_documents: int = 10, max_share: float = 0.02,
+                    max_line_words: int = 40, least_left: float = 0.5,
+                    least_words: int = 10, most_repeated_percent: int = 20) -> DataFrame:
     """One row per document: figures, base_failed, the boilerplate hashes, and kept.
 
     base_failed: fewer than ``least_words`` words, or more than
@@ -120,7 +159,8 @@ def judge_documents(docs: DataFrame, max_documents: int = 10, max_line_words: in
     rejected; null hosts form one host; repeated rows get equal verdicts.
     """
     measured = measure(docs)
-    common = stored(boilerplate_lines(measured, max_documents, max_line_words), "quality-lines")
+    common = stored(boilerplate_lines(
+        measured, max_documents, max_share, max_line_words), "quality-lines")
     lines = measured.select(*ROW_KEY, "host", F.posexplode("lines").alias("position", "line"))
     lines = lines.where(F.col("line.words").between(1, max_line_words)).select(
         *ROW_KEY, "host", "position", "line.hash", "line.words")

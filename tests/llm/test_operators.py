@@ -119,6 +119,18 @@ def test_near_copies_are_not_boilerplate_but_their_menu_is(spark):
     assert len(kept) == 50 and not any("about us" in text for text in kept.values())
 
 
+def test_long_lines_are_removed_too(spark):
+    rng = random.Random(11)
+    notice = words(rng, 60)
+    rows = [(i, f"{words(rng, 70)}\n{notice}", "en", "h", 0) for i in range(20)]
+    # Near copies with long lines, of which deduplication keeps one.
+    copies = list(near_copies(rng, 30, 3, 100))
+    rows += [(100 + i, text, "en", "h", 0) for i, text in enumerate(copies)]
+    kept = {row.doc_id: row.text for row in line_frequency.cleaned_documents(
+        spark.createDataFrame(rows, DOCS)).collect()}
+    assert kept == {i: text.removesuffix(f"\n{notice}") for i, text, *_ in rows}
+
+
 def test_the_limit_for_lines_grows_with_the_host(spark):
     rng = random.Random(10)
     rows = [(i, ("read more\n" if i < 15 else "") + words(rng, 20), "en", host, 0)

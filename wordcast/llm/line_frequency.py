@@ -10,7 +10,6 @@ Copies are a matter for deduplication, not boilerplate.  Equal texts count once
 per line, and near copies do not count: what surrounds the line must be the
 document's own.  A line is not a document's own if many texts of the host hold
 it, or its first or last words, which a line keeps when a word in it is changed.
-Paragraphs longer than ``max_line_words`` are never boilerplate.
 """
 
 from __future__ import annotations
@@ -117,11 +116,11 @@ def _limits(measured: DataFrame, max_documents: int, max_share: float) -> DataFr
 
 
 def boilerplate_lines(measured: DataFrame, max_documents: int, max_share: float,
-                      max_line_words: int, least_own: float = 0.25) -> DataFrame:
+                      least_own: float = 0.25) -> DataFrame:
     """Lines (host, hash) that more texts with words of their own hold than the host's limit."""
     pieces = F.array("line.hash", "line.head", "line.tail")
     lines = measured.select("host", "text_hash", "n_words", F.posexplode("lines").alias(
-        "position", "line")).where(F.col("line.words").between(1, max_line_words))
+        "position", "line")).where("line.words > 0")
     lines = lines.select("host", "text_hash", "n_words", "position", "line.hash", "line.words",
                          F.explode(pieces).alias("piece"))
     # Half the limit, as some copies differ in the piece itself.
@@ -148,8 +147,8 @@ def boilerplate_lines(measured: DataFrame, max_documents: int, max_share: float,
 
 
 def judge_documents(docs: DataFrame, max_documents: int = 10, max_share: float = 0.02,
-                    max_line_words: int = 40, least_left: float = 0.5,
-                    least_words: int = 10, most_repeated_percent: int = 20) -> DataFrame:
+                    least_left: float = 0.5, least_words: int = 10,
+                    most_repeated_percent: int = 20) -> DataFrame:
     """One row per document: figures, base_failed, the boilerplate hashes, and kept.
 
     base_failed: fewer than ``least_words`` words, or more than
@@ -159,10 +158,9 @@ def judge_documents(docs: DataFrame, max_documents: int = 10, max_share: float =
     rejected; null hosts form one host; repeated rows get equal verdicts.
     """
     measured = measure(docs)
-    common = stored(boilerplate_lines(
-        measured, max_documents, max_share, max_line_words), "quality-lines")
+    common = stored(boilerplate_lines(measured, max_documents, max_share), "quality-lines")
     lines = measured.select(*ROW_KEY, "host", F.posexplode("lines").alias("position", "line"))
-    lines = lines.where(F.col("line.words").between(1, max_line_words)).select(
+    lines = lines.where("line.words > 0").select(
         *ROW_KEY, "host", "position", "line.hash", "line.words")
     a, b = lines.alias("a"), common.alias("b")
     # A set, because repeated rows share their key.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import math
 import os
 import random
 
@@ -183,6 +184,30 @@ def test_near_links_join_what_all_pairs_join(spark, distance):
     assert found == {x: r for x, r in roots.items() if linked[r] > 1}
 
 
+def test_crowded_cells_are_split_without_losing_links(spark):
+    rng = random.Random(12)
+    start = rng.getrandbits(63)
+    prints = sorted({start ^ sum(1 << bit for bit in rng.sample(range(63), rng.randint(1, 6)))
+                     for _ in range(150)})
+    roots = {x: x for x in prints}
+    for i, a in enumerate(prints):
+        for b in prints[:i]:
+            if (a ^ b).bit_count() <= 4:
+                old, new = max(roots[a], roots[b]), min(roots[a], roots[b])
+                roots = {x: new if r == old else r for x, r in roots.items()}
+    table = spark.createDataFrame([(x,) for x in prints], "p long")
+    variants = collections.Counter()
+    for low_bits, cell, print_ in simhash.cells_of(table, 4, 16, most=3000).collect():
+        left = 2 - ((cell ^ print_ >> low_bits) & (1 << 64) - 1).bit_count()
+        variants[low_bits, cell] += sum(math.comb(low_bits, n) for n in range(left + 1))
+    assert max(variants.values()) <= 3000 and len({low_bits for low_bits, _ in variants}) > 1
+    assert sum(variants.values()) == 2081 * len(prints)
+    found = {row.node: row.root for row in connected_components(
+        simhash.near_links(table, 4, most=3000)).collect()}
+    linked = collections.Counter(roots.values())
+    assert found == {x: r for x, r in roots.items() if linked[r] > 1}
+
+
 def test_lookup_table_is_even_and_stable():
     names = placement.shard_names(10)
     table = placement.lookup_table(names, 1009)

@@ -8,13 +8,15 @@ Shuffling each variant as a row would move thousands of rows per fingerprint.
 Instead the shuffle is on the leading bits: a fingerprint is sent once to each
 cell that its variants' leading bits name (137 cells for 16 bits and a radius
 of two), and the flips of the other bits are made where they are compared.
-Every variant still meets every equal one.
+Every variant still meets every equal one.  Cells whose fingerprints have too
+many variants are split by further leading bits, down to single variants.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -27,8 +29,11 @@ from wordcast.llm.components import connected_components
 from wordcast.llm.tables import ROW_KEY, stored, with_row_key
 
 SEED = 42
-# Rows whose variants a task compares at a time; whole cells stay together.
+# Rows a task gathers before it compares them; whole cells stay together.
 ROWS_AT_ONCE = 100_000
+# Variants compared at a time, and the most that one cell may have.
+MOST_VARIANTS = 2_000_000
+SPLIT_BITS = 8
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -84,6 +89,11 @@ class _Forest:
         return a != b
 
 
+def _variants(low_bits: int, flips: int) -> int:
+    """How many variants up to ``flips`` changes of the low bits give."""
+    return sum(comb(low_bits, n) for n in range(flips + 1))
+
+
 def _links(cells: np.ndarray, prints: np.ndarray, distance: int, low_bits: int) -> np.ndarray:
     """Pairs of fingerprints that share a variant in one of the (whole) cells."""
     half = (distance + 1) // 2
@@ -116,42 +126,87 @@ def _links(cells: np.ndarray, prints: np.ndarray, distance: int, low_bits: int)
     return np.unique(pairs[(apart > 0) & (apart <= distance)], axis=0)
 
 
-def near_links(prints: DataFrame, distance: int, cell_bits: int = 16) -> DataFrame:
+def cells_of(prints: DataFrame, distance: int, cell_bits: int, most: int) -> DataFrame:
+    """Rows ``(low_bits, cell, print)``: the cells in which each fingerprint has variants.
+
+    A cell is named by all but the ``low_bits`` last bits of its variants, and
+    has at most ``most`` variants unless it is a single one.
+    """
+    half, high = (distance + 1) // 2, 64
+    flipped = F.bit_count(F.col("variant").bitwiseXOR(F.col("print"))) + 1
+    name = F.col(prints.columns[0])
+    rows, low_bits, parts = prints.distinct().select(
+        name.alias("print"), name.alias("variant")), 64 - cell_bits, []
+    while True:
+        masks = F.array(*[F.array(*[F.lit(_signed(mask)) for mask in _flips(
+            range(low_bits, high), half - n)]) for n in range(half + 1)])
+        rows = rows.select("print", "variant", F.explode(F.element_at(masks, flipped)).alias(
+            "mask")).select("print", F.col("variant").bitwiseXOR(F.col("mask")).alias("variant"))
+        rows = rows.withColumn("cell", F.shiftrightunsigned("variant", low_bits))
+        part = rows.select(F.lit(low_bits).cast("long").alias("low_bits"), "cell", "print")
+        if low_bits == 0:
+            break
+        sizes = F.array(*[F.lit(_variants(low_bits, half - n)) for n in range(half + 1)])
+        crowded = stored(rows.groupBy("cell").agg(
+            F.sum(F.element_at(sizes, flipped)).alias("variants")).where(
+            F.col("variants") > most).select("cell"), "simhash-crowded")
+        if crowded.isEmpty():
+            break
+        parts.append(part.join(crowded, "cell", "left_anti").select(part.columns))
+        rows = stored(rows.join(crowded, "cell", "left_semi").select("print", "variant"),
+                      "simhash-split")
+        high, low_bits = low_bits, max(0, low_bits - SPLIT_BITS)
+    for other in parts:
+        part = part.union(other)
+    return part
+
+
+def near_links(prints: DataFrame, distance: int, cell_bits: int = 16,
+               most: int = MOST_VARIANTS) -> DataFrame:
     """Links ``(a, b)`` that connect all distinct fingerprints up to ``distance`` bits apart.
 
     ``prints`` has one long column.  Among many fingerprints close to each
     other not all pairs are returned, only links that join them.
     """
-    low_bits = 64 - cell_bits
-    masks = F.array(*[F.lit(_signed(mask)) for mask in _flips(
-        range(low_bits, 64), (distance + 1) // 2)])
-    print_ = F.col(prints.columns[0])
-    sent = prints.distinct().select(print_.alias("print"), F.explode(masks).alias("mask")).select(
-        F.shiftrightunsigned(F.col("print").bitwiseXOR(F.col("mask")), low_bits).alias("cell"),
-        "print")
-    sent = sent.repartition("cell").sortWithinPartitions("cell")
+    half = (distance + 1) // 2
+    sent = cells_of(prints, distance, cell_bits, most)
+    sent = sent.repartition("low_bits", "cell").sortWithinPartitions("low_bits", "cell")
+
+    def links_of(rows: np.ndarray) -> Iterator[list[int]]:
+        """Links within whole cells, a bounded number of variants at a time."""
+        for low_bits in np.unique(rows[0]).tolist():
+            cells, prints_ = rows[1:, rows[0] == low_bits].view(np.uint64)
+            used = np.bitwise_count(cells ^ (prints_ >> np.uint64(low_bits)))
+            sizes = np.array([_variants(low_bits, half - n) for n in range(half + 1)])
+            total = np.r_[0, np.cumsum(sizes[used])]
+            ends = np.r_[np.flatnonzero(cells[1:] != cells[:-1]) + 1, len(cells)]
+            start = 0
+            while start < len(cells):
+                fits = np.searchsorted(total[ends], total[start] + most, "right") - 1
+                end = int(ends[max(fits, np.searchsorted(ends, start, "right"))])
+                yield from _links(cells[start:end], prints_[start:end], distance,
+                                  low_bits).view(np.int64).tolist()
+                start = end
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forest = _Forest()
-        cells, prints_ = [], []
+        held: list[np.ndarray] = []
 
         def found(whole: bool) -> pa.RecordBatch:
-            nonlocal cells, prints_
-            cell = np.concatenate(cells).view(np.uint64)
-            print_ = np.concatenate(prints_).view(np.uint64)
-            end = len(cell) if whole else int(np.searchsorted(cell, cell[-1]))
-            links = _links(cell[:end], print_[:end], distance, low_bits).view(np.int64)
-            cells, prints_ = [cell[end:].view(np.int64)], [print_[end:].view(np.int64)]
-            links = [pair for pair in links.tolist() if forest.joins(*pair)]
+            nonlocal held
+            rows = np.concatenate(held, axis=1)
+            last = (rows[:2] == rows[:2, -1:]).all(axis=0)
+            end = rows.shape[1] if whole else int(np.argmax(last))
+            held = [rows[:, end:]]
+            links = [pair for pair in links_of(rows[:, :end]) if forest.joins(*pair)]
             return pa.RecordBatch.from_arrays(
                 [pa.array([pair[i] for pair in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
         for batch in batches:
-            cells.append(batch.column(0).to_numpy())
-            prints_.append(batch.column(1).to_numpy())
-            if sum(map(len, cells)) >= ROWS_AT_ONCE:
+            held.append(np.stack([column.to_numpy() for column in batch.columns]))
+            if sum(rows.shape[1] for rows in held) >= ROWS_AT_ONCE:
                 yield found(whole=False)
-        if sum(map(len, cells)):
+        if sum(rows.shape[1] for rows in held):
             yield found(whole=True)
 
     return sent.mapInArrow(compare, "a long, b long").distinct()

@@ -208,6 +208,18 @@ def test_crowded_cells_are_split_without_losing_links(spark):
     assert found == {x: r for x, r in roots.items() if linked[r] > 1}
 
 
+def test_links_do_not_depend_on_the_order_of_rows(spark):
+    rng = random.Random(13)
+    start = rng.getrandbits(63)
+    prints = sorted({start ^ 1 << a ^ 1 << b for a in range(0, 40, 3) for b in range(1, 40, 3)})
+    found = []
+    for _ in range(3):
+        rng.shuffle(prints)
+        table = spark.createDataFrame([(x,) for x in prints], "p long")
+        found.append({tuple(row) for row in simhash.near_links(table, 4).collect()})
+    assert found[0] == found[1] == found[2]
+
+
 def test_lookup_table_is_even_and_stable():
     names = placement.shard_names(10)
     table = placement.lookup_table(names, 1009)

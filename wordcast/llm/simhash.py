@@ -170,7 +170,8 @@ def near_links(prints: DataFrame, distance: int, cell_bits: int = 16,
     """
     half = (distance + 1) // 2
     sent = cells_of(prints, distance, cell_bits, most)
-    sent = sent.repartition("low_bits", "cell").sortWithinPartitions("low_bits", "cell")
+    # The full order makes a repeated task return the same links.
+    sent = sent.repartition("low_bits", "cell").sortWithinPartitions("low_bits", "cell", "print")
 
     def links_of(rows: np.ndarray) -> Iterator[list[int]]:
         """Links within whole cells, a bounded number of variants at a time."""

@@ -14,7 +14,7 @@ from wordcast.session import new_work_dir
 ROW_KEY = ("_row_a", "_row_b")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options) -> DataFrame:
     """Write a table to the shared work folder and read it back.
 
     This cuts the lineage (a lost executor costs no recomputation of earlier
@@ -22,7 +22,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     the table in a join only when it is small.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -23,32 +23,20 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordcast.llm.sequences import lengthened
+
 LEAST_WORDS = 6
 LEAST_PERIODS = 4
 WORDS_AT_ONCE = 200_000
 FOUND = "n_words long, runs array<struct<start:long,length:long,period:long>>, collapsed string"
 
 
-def _again(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Numbers for pairs of numbers: equal for equal pairs, -1 for pairs that occur once."""
-    numbers = np.full(len(first), -1, np.int64)
-    both = np.flatnonzero((first >= 0) & (second >= 0))
-    if len(both):
-        pairs = first[both] * (int(second[both].max()) + 1) + second[both]
-        _, inverse, counts = np.unique(pairs, return_inverse=True, return_counts=True)
-        repeated = counts[inverse] > 1
-        numbers[both[repeated]] = inverse[repeated]
-    return numbers
-
-
 def _seeds(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions and lags of sequences that occur again after at most their own length."""
     grams, size = words, 1
     least, wanted = 1, LEAST_WORDS - 1
     while wanted < len(words):
-        while size < wanted:  # A sequence is known by its first and its last part.
-            step = min(size, wanted - size)
-            grams, size = _again(grams[:-step], grams[step:]), size + step
+        grams, size = lengthened(grams, size, wanted), wanted
         places = np.flatnonzero(grams >= 0)
         if not len(places):
             return

@@ -35,9 +35,9 @@ from wordcast.llm.tables import stored
 WORD = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 SPACE = "▁"
 ID_BITS = 32  # A pair of ids is one number: the first id, then the second in so many bits.
-WORDS_ALIGNED_AT_ONCE = 50_000
-WORDS_COUNTED_AT_ONCE = 200_000
-WORDS_A_PORTION = 2_000_000
+WORDS_ALIGNED_AT_ONCE = 20_000
+WORDS_COUNTED_AT_ONCE = 50_000
+WORDS_A_PORTION = 1_000_000
 
 DOCUMENT = pa.struct([("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()),
                       ("n_groups", pa.int64()), ("n_links", pa.int64()),

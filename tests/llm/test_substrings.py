@@ -49,9 +49,9 @@ def made_up_documents(size):
     return rows + [(-1, None), (-2, ""), (-3, "same " * 300), (-4, "same " * 400)]
 
 
-@pytest.mark.parametrize("most", [0, 5, 1000])
+@pytest.mark.parametrize("most", [0, 500, 10**6])
 def test_rest_equals_a_plain_search(spark, monkeypatch, most):
-    monkeypatch.setattr(substrings, "MOST_PIECES", most)
+    monkeypatch.setattr(substrings, "MOST_WORDS", most)
     monkeypatch.setattr(substrings, "WORDS_AT_ONCE", 2000)
     for size in (50, 12):
         rows = made_up_documents(size)

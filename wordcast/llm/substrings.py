@@ -29,7 +29,7 @@ from wordcast.llm.sequences import lengthened
 from wordcast.llm.tables import ROW_KEY, stored, with_row_key
 
 GRAM = 8
-MOST_PIECES = 1000  # pieces of one prefix that are compared in one task
+MOST_WORDS = 2_000_000  # of the pieces of one prefix, which are compared in one task's memory
 WORDS_AT_ONCE = 500_000
 HASHES_REMEMBERED = 1_000_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)  # 2**64 divided by the golden ratio
@@ -181,11 +181,12 @@ def repeated_spans(docs: DataFrame, size: int) -> DataFrame:
     pieces = stored(docs.mapInArrow(
         _pieces(size), f"{DOCUMENT_COLUMNS}, prefix long, start int, stop int"), "substring-pieces")
     shared = pieces.groupBy("prefix").agg(
-        F.min("_row_a").alias("least"), F.max("_row_a").alias("most"), F.count("*").alias("pieces"))
-    shared = shared.where("least < most").select("prefix", "pieces")
+        F.min("_row_a").alias("least"), F.max("_row_a").alias("most"),
+        F.sum(F.col("stop") - F.col("start")).alias("words"))
+    shared = shared.where("least < most").select("prefix", "words")
     wanted = pieces.join(shared, "prefix").join(firsts, list(ROW_KEY), "left").where(
         F.col("first").isNull() | (_rank() == F.col("first")))
-    wanted = stored(wanted.groupBy(*DOCUMENT, (F.col("pieces") > MOST_PIECES).alias("crowded")).agg(
+    wanted = stored(wanted.groupBy(*DOCUMENT, (F.col("words") > MOST_WORDS).alias("crowded")).agg(
         F.collect_set(F.struct("prefix", "start", "stop")).alias("found")), "substring-wanted")
 
     def texts_with(crowded: bool) -> DataFrame:

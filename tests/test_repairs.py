@@ -58,11 +58,9 @@ def test_an_empty_corpus_has_a_line_check_row(spark, tmp_path):
     assert sorted(map(tuple, checks.collect())) == [(n, 0, 0, True) for n in (1, 2, 3)]
 
 
-def test_carriage_returns_survive_and_line_feeds_fail(spark, tmp_path):
-    rows = spark.createDataFrame([("a\rb", "c", 3)], "w1 string, w2 string, cnt long")
+def test_carriage_returns_and_line_feeds_survive(spark, tmp_path):
+    given = [("a\rb", "c", 3), ("a\nb", "c\\n", 4)]
+    rows = spark.createDataFrame(given, "w1 string, w2 string, cnt long")
     text_tables.write_counts(rows, 2, str(tmp_path / "counts"))
     back = text_tables.read_bigrams(spark, str(tmp_path / "counts")).collect()
-    assert [tuple(row) for row in back] == [("a\rb", "c", 3)]
-    broken = spark.createDataFrame([("a\nb", "c", 3)], rows.schema)
-    with pytest.raises(Exception, match="line feed"):
-        text_tables.write_counts(broken, 2, str(tmp_path / "broken"))
+    assert sorted(map(tuple, back)) == sorted(given)

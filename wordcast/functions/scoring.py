@@ -44,6 +44,22 @@ def interpolated_score(n3: Column, c2: Column, n2: Column, c1: Column, n1: Colum
     return trigram_term + bigram_term + unigram_term
 
 
+def score_with_gaps(n3: Column, c2: Column, n2: Column, c1: Column, n1: Column,
+                    c0: Column) -> Column:
+    """The score formula where counts may be missing (null), which then count as 0.
+
+    A fraction with a missing or zero denominator is 0, so a triple with all six
+    counts keeps its score and any other is scored by what is known of it.
+    """
+    def share(count: Column, total: Column) -> Column:
+        return F.coalesce(F.try_divide(count.cast("double"), total.cast("double")), F.lit(0.0))
+
+    n3, n2, n1 = (F.coalesce(count, F.lit(0)) for count in (n3, n2, n1))
+    k2, k3, one = interpolation_weight(n2), interpolation_weight(n3), F.lit(1.0)
+    return (k3 * share(n3, c2) + (one - k3) * k2 * share(n2, c1)
+            + (one - k3) * (one - k2) * share(n1, c0))
+
+
 def rounded_score(prob: Column) -> Column:
     """The score rounded half up to six decimals, the ranking key."""
     return F.round(prob, SCORE_DECIMALS)

@@ -7,8 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from wordcast import schemas
 from wordcast.operators import ranking
 from wordcast.operators import requests as request_ops
+from wordcast.operators.corrections import corrected_contexts
+from wordcast.operators.counts import corpus_total_column
+from wordcast.operators.fallback import best_next_words
 from wordcast.plans.model import corpus_count_tables, next_word_model
-from wordcast.plans.model_sql import MODEL_CTE
+from wordcast.plans.model_sql import COUNT_TABLES_CTE, MODEL_CTE
+from wordcast.session import written
 from wordcast.sources.corpus import CorpusTables
 
 
@@ -42,6 +46,34 @@ def predict_next(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.top_next_words(model, 5)
 
 
+def answer_every_request(spark: SparkSession, folder: str) -> DataFrame:
+    """Five next words for every two-word request, also where its context was never seen."""
+    tables = CorpusTables.in_folder(folder)
+    requests = read_requests(spark, tables.requests)
+    counts = corpus_count_tables(spark, tables)
+    # Read by many joins each.
+    unigrams, bigrams = written(counts.unigrams, "words"), written(counts.bigrams, "pairs")
+    best = best_next_words(request_ops.requested_contexts(requests), counts.trigrams, bigrams,
+                           unigrams, corpus_total_column(unigrams))
+    return request_ops.answer_requests(requests, best)
+
+
+def correct_request_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers from the nearest known context for requests that the model does not know."""
+    tables = CorpusTables.in_folder(folder)
+    requests = read_requests(spark, tables.requests)
+    counts = corpus_count_tables(spark, tables)
+    counts.bigrams = written(counts.bigrams, "pairs")
+    top = written(ranking.top_next_words(next_word_model(counts), 5), "top-next-words")
+    known = top.where("rank = 1").select("w1", "w2")
+    unknown = request_ops.requested_contexts(requests).join(known, ["w1", "w2"], "left_anti")
+    corrections = corrected_contexts(unknown, counts.bigrams.join(known, ["w1", "w2"], "left_semi"))
+    answers = corrections.join(top.withColumnsRenamed({"w1": "k1", "w2": "k2"}), ["k1", "k2"])
+    asked = request_ops.tokenised_requests(requests).select("request_id", "w1", "w2")
+    return asked.join(answers, ["w1", "w2"]).select(
+        "request_id", "rank", "w1", "w2", "k1", "k2", "w3", "prob")
+
+
 def requests_without_answer(spark: SparkSession, folder: str) -> DataFrame:
     """Unanswered requests counted by reason."""
     return request_ops.unanswered_requests(*_requests_and_model(spark, folder))
@@ -79,6 +111,52 @@ SELECT m.w1, m.w2, m.rank, m.w3, m.prob FROM model m
 WHERE m.rank <= 5
   AND EXISTS (SELECT 1 FROM requests r WHERE r.problem IS NULL AND r.w1 = m.w1 AND r.w2 = m.w2)"""
 
+# Every word is scored for every context.
+ANSWER_EVERY_REQUEST_SQL = f"""WITH {COUNT_TABLES_CTE}, {REQUEST_TOKENS_CTE},
+asked AS (SELECT DISTINCT w1, w2 FROM requests WHERE problem IS NULL),
+counts AS (
+    SELECT a.w1, a.w2, u.w AS w3, coalesce(t.cnt, 0) AS n3, coalesce(s.cnt, 0) AS n2, u.cnt AS n1,
+           p.cnt AS c2, m.cnt AS c1, total.c0
+    FROM asked a CROSS JOIN unigrams u CROSS JOIN total
+    LEFT JOIN trigrams t ON t.w1 = a.w1 AND t.w2 = a.w2 AND t.w3 = u.w
+    LEFT JOIN bigrams p ON p.w1 = a.w1 AND p.w2 = a.w2
+    LEFT JOIN bigrams s ON s.w1 = a.w2 AND s.w2 = u.w
+    LEFT JOIN unigrams m ON m.w = a.w2),
+weights AS (SELECT *, (ln(n2 + 1) + 1) / (ln(n2 + 1) + 2) AS k2,
+                   (ln(n3 + 1) + 1) / (ln(n3 + 1) + 2) AS k3 FROM counts),
+scores AS (
+    SELECT w1, w2, w3, k3 * coalesce(n3 / nullif(c2, 0), 0)
+           + (1 - k3) * k2 * coalesce(n2 / nullif(c1, 0), 0)
+           + (1 - k3) * (1 - k2) * coalesce(n1 / nullif(c0, 0), 0) AS prob FROM weights),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY w1, w2 ORDER BY round(prob, 6) DESC, w3)
+                          AS INTEGER) AS rank FROM scores)
+SELECT r.request_id, b.rank, b.w1, b.w2, b.w3, b.prob
+FROM requests r JOIN ranked b ON b.w1 = r.w1 AND b.w2 = r.w2
+WHERE r.problem IS NULL AND b.rank <= 5"""
+
+# Every unknown context is compared with every known one that shares a word with it.
+CORRECT_REQUEST_PHRASES_SQL = f"""WITH {MODEL_CTE}, {REQUEST_TOKENS_CTE},
+known AS (SELECT w1 AS k1, w2 AS k2, b.cnt FROM model JOIN bigrams b USING (w1, w2) WHERE rank = 1),
+unknown AS (SELECT DISTINCT w1, w2 FROM requests r WHERE problem IS NULL
+            AND NOT EXISTS (SELECT 1 FROM known WHERE k1 = w1 AND k2 = w2)),
+pairs AS (
+    SELECT *, lower(w1) AS a, lower(k1) AS b FROM unknown JOIN known ON lower(w2) = lower(k2)
+    UNION ALL
+    SELECT *, lower(w2) AS a, lower(k2) AS b FROM unknown JOIN known ON lower(w1) = lower(k1)),
+near AS (
+    SELECT *, a <> b AS edited FROM pairs
+    WHERE a = b OR len(list_filter(range(1, 1 + greatest(length(a), length(b))), lambda i:
+        CASE length(a) - length(b)
+            WHEN 0 THEN substr(a, 1, i - 1) || substr(a, i + 1) = substr(b, 1, i - 1) || substr(b, i + 1)
+            WHEN 1 THEN substr(a, 1, i - 1) || substr(a, i + 1) = b
+            WHEN -1 THEN a = substr(b, 1, i - 1) || substr(b, i + 1)
+            ELSE false END)) > 0),
+best AS (SELECT *, row_number() OVER (PARTITION BY w1, w2 ORDER BY edited, cnt DESC, k1, k2) AS n
+         FROM near)
+SELECT r.request_id, m.rank, r.w1, r.w2, c.k1, c.k2, m.w3, m.prob
+FROM requests r JOIN best c ON c.w1 = r.w1 AND c.w2 = r.w2 AND c.n = 1
+JOIN model m ON m.w1 = c.k1 AND m.w2 = c.k2 AND m.rank <= 5"""
+
 REQUESTS_WITHOUT_ANSWER_SQL = f"""WITH {MODEL_CTE}, {REQUEST_TOKENS_CTE},
 reasons AS (
     SELECT coalesce(r.problem,

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordcast import schemas
+from wordcast.functions.scoring import rounded_score
 from wordcast.operators.collocations import strongest_collocations
 from wordcast.operators.records import ngram_prefix
 from wordcast.operators.requests import requested_contexts
+from wordcast.operators.scoring import trigram_evidence, with_score
 from wordcast.plans.lookups import REQUEST_TOKENS_CTE, read_requests
-from wordcast.plans.model import model_of_folder
+from wordcast.plans.model import corpus_count_tables, model_of_folder
 from wordcast.plans.model_sql import CORPUS_RECORDS_CTE, MODEL_CTE
 from wordcast.session import new_work_dir
 from wordcast.sources.corpus import CorpusTables, read_records
@@ -63,6 +65,25 @@ def continue_request_phrases(spark: SparkSession, folder: str) -> DataFrame:
     return best.select("w1", "w2", "rank", *words, "prob")
 
 
+def fill_missing_word(spark: SparkSession, folder: str) -> DataFrame:
+    """The five likeliest words between each pair of outer words ``(w1, w3)``.
+
+    A middle word weighs how often it follows w1, times how likely w3 is then.
+    All triples with the same outer words meet in one task, at most one per
+    word of the vocabulary.
+    """
+    counts = corpus_count_tables(spark, CorpusTables.in_folder(folder))
+    scored = with_score(trigram_evidence(counts.trigrams, counts.bigrams, counts.unigrams,
+                                         counts.c0()))
+    outer = Window.partitionBy("w1", "w3")
+    rows = scored.select("w1", "w3", "w2", (F.col("c2") * F.col("prob")).alias("weight"))
+    rows = rows.withColumn("total", F.sum("weight").over(outer)).where("total > 0").withColumn(
+        "share", F.col("weight") / F.col("total"))
+    order = outer.orderBy(rounded_score(F.col("share")).desc(), "w2")
+    return rows.withColumn("rank", F.row_number().over(order)).where("rank <= 5").select(
+        "w1", "w3", "rank", "w2", "share")
+
+
 COLLOCATIONS_BY_DECADE_SQL = f"""WITH {CORPUS_RECORDS_CTE},
 pairs AS (SELECT year - year % 10 AS decade, w1, w2, CAST(sum(match_count) AS BIGINT) AS cnt
           FROM bigram_prefixes WHERE year IS NOT NULL GROUP BY ALL),
@@ -92,3 +113,12 @@ phrases AS (
 ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY w1, w2
                           ORDER BY prob DESC, w3, w4, w5) AS INTEGER) AS rank FROM phrases)
 SELECT w1, w2, rank, w3, w4, w5, prob FROM ranked WHERE rank <= 5"""
+
+FILL_MISSING_WORD_SQL = f"""WITH {MODEL_CTE},
+weighed AS (SELECT m.w1, m.w3, m.w2, b.cnt * m.prob AS weight
+            FROM model m JOIN bigrams b ON b.w1 = m.w1 AND b.w2 = m.w2),
+shares AS (SELECT *, weight / sum(weight) OVER (PARTITION BY w1, w3) AS share,
+                  sum(weight) OVER (PARTITION BY w1, w3) AS total FROM weighed),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY w1, w3 ORDER BY round(share, 6) DESC, w2)
+                          AS INTEGER) AS rank FROM shares WHERE total > 0)
+SELECT w1, w3, rank, w2, share FROM ranked WHERE rank <= 5"""

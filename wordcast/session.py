@@ -13,7 +13,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed around: adaptive execution re-plans joins
 # from measured shuffle sizes (a side becomes a broadcast only when its
@@ -77,3 +77,10 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder under the checkpoint root."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{checkpoint_root(spark).rstrip('/')}/wordcast/{name}-{stamp}-{uuid.uuid4().hex[:10]}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The table, written to a new work folder, for results that several steps read."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -16,6 +16,9 @@ The files are plain UTF-8 lines written with ``DataFrame.write.text`` and read
 with ``spark.read.text``: no quoting, so words starting with a double quote
 and Hebrew text pass through unchanged, and counts are parsed as 64-bit.
 Writers never overwrite: a target that already exists is an error.
+
+A word may hold a line feed.  As no line starts with a space, a leading space
+marks a line in which ``\\n`` stands for a line feed and ``\\b`` for a backslash.
 """
 
 from __future__ import annotations
@@ -41,17 +44,25 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return spark.read.text(paths, lineSep="\n")
 
 
+def _on_one_line(value: Column) -> Column:
+    marked = F.replace(F.replace(value, F.lit("\\"), F.lit("\\b")), F.lit("\n"), F.lit("\\n"))
+    return F.when(F.contains(value, F.lit("\n")), F.concat(F.lit(" "), marked)).otherwise(value)
+
+
+def _as_given(line: Column) -> Column:
+    """The text that a stored line stands for."""
+    plain = F.replace(F.replace(line, F.lit("\\n"), F.lit("\n")), F.lit("\\b"), F.lit("\\"))
+    return F.when(F.startswith(line, F.lit(" ")), F.substr(plain, F.lit(2))).otherwise(line)
+
+
 def _write_lines(lines: DataFrame, path: str) -> None:
-    """Write lines; one that holds a line feed would not read back, so it fails the job."""
-    value = F.when(F.contains("value", F.lit("\n")), F.raise_error(F.concat(
-        F.lit("a word holds a line feed: "), F.col("value")))).otherwise(F.col("value"))
-    lines.select(value.alias("value")).write.mode("errorifexists").text(path)
+    lines.select(_on_one_line(F.col("value")).alias("value")).write.mode("errorifexists").text(path)
 
 
 def _split_line(spark: SparkSession, path: str) -> DataFrame:
     """``(key_words, value)`` of each line: the parts before and after the tab."""
     raw = read_lines(spark, path)
-    parts = F.split(F.col("value"), "\t", 2)
+    parts = F.split(_as_given(F.col("value")), "\t", 2)
     return raw.select(F.split(F.get(parts, 0), " ", -1).alias("_words"),
                       F.get(parts, 1).alias("_value"))
 
@@ -190,8 +201,8 @@ def write_listing(rows: DataFrame, order: list[Column], path: str,
 
 def read_listing(spark: SparkSession, path: str) -> DataFrame:
     """``(pos, line)``: the lines of all files in name order, numbered from 1."""
-    raw = spark.read.text(path).select(
-        F.col("value").alias("line"), F.col("_metadata.file_name").alias("_file"),
+    raw = read_lines(spark, path).select(
+        _as_given(F.col("value")).alias("line"), F.col("_metadata.file_name").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"))
     order = [F.col("_file"), F.col("_block"), F.col("_seq")]

@@ -94,6 +94,27 @@ def numbered_in_order(df: DataFrame, order: list[Column], name: str = "pos") ->
             .drop("_part_file", "_part_row", "_part_offset"))
 
 
+def with_running_total(df: DataFrame, order: list, value: str, name: str) -> DataFrame:
+    """``df`` with ``name``: the sum of ``value`` over all rows up to this one in ``order``.
+
+    As in :func:`numbered_in_order`, the rows are sorted in parallel, so a sum is
+    that of earlier part files plus that of earlier rows in the same file.
+    """
+    table = new_work_dir(df.sparkSession, "running")
+    df.orderBy(*order).write.parquet(table)
+    rows = df.sparkSession.read.schema(df.schema).parquet(table).select(
+        "*", F.col("_metadata.file_name").alias("_part_file"),
+        F.col("_metadata.row_index").alias("_part_row"))
+    before = Window.orderBy("_part_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("_part_file").agg(F.sum(value).alias("_sum")).select(
+        "_part_file", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
+    so_far = Window.partitionBy("_part_file").orderBy("_part_row").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (rows.join(F.broadcast(offsets), "_part_file")
+            .withColumn(name, F.col("_before") + F.sum(value).over(so_far))
+            .drop("_part_file", "_part_row", "_before"))
+
+
 def model_by_probability(model: DataFrame) -> DataFrame:
     """``(pos, w1, w2, w3, prob)`` numbered in the documented order."""
     rows = numbered_in_order(model.select("w1", "w2", "w3", "prob"), probability_order())

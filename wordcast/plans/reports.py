@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from wordcast.functions.text import TOTAL_WORD, ngram_tokens
 from wordcast.operators import records as record_ops
 from wordcast.operators import scoring
+from wordcast.operators.usage import usage_changes
+from wordcast.plans.counting import word_counts_by_year
 from wordcast.plans.evidence import PAIR_COUNTS_CTE
 from wordcast.plans.model import (CountTables, build_count_tables, corpus_count_tables,
                                   next_word_model)
@@ -172,6 +174,12 @@ def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
+def usage_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The years in which a word's share of all text shifts, with its rate before and after."""
+    return usage_changes(word_counts_by_year(spark, folder))
+
+
+
 CONTEXT_FANOUT_SQL = f"""WITH {COUNT_TABLES_CTE},
 scorable AS (
     SELECT t.w1, t.w2, t.w3 FROM trigrams t

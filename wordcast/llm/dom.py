@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -39,12 +41,14 @@ for _number, _words in enumerate(NAMES.values()):
     for _word in _words.split():
         GROUP_OF.setdefault(_word, []).append(_number)
 
-_TOKEN = re.compile(
+# Comments, elements whose content is no text of the page, and declarations.
+_SKIPPED = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|svg|title|iframe|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
-    r"|<(/?)([a-z][^\s/>]*)([^>]*)>"
     r"|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
+_TAG = re.compile(r"<(/?)([a-z][^\s/>]*)([^>]*)>", re.IGNORECASE)
+_QUOTED_TAG = re.compile(
+    r"<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.IGNORECASE)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
 
@@ -72,11 +76,38 @@ def _groups(tag: str, attributes: str) -> tuple[int, ...]:
     return tuple({group for word in words for group in GROUP_OF.get(word, ())})
 
 
+def _tags(page: str) -> Iterator[tuple[int, int, re.Match | None]]:
+    """Start and end of all markup, with the match of a tag, in linear time for any page.
+
+    A tag may hold ``>`` inside quotes.  Where a quote is never closed, the search
+    for its end reads the rest of the page; quotes do not count from there on.
+    """
+    last, pattern = page.rfind(">"), _QUOTED_TAG
+    start = page.find("<")
+    while start >= 0 and (start < last or page.find("<!--", start) >= 0):
+        if start > last:  # Only a comment can begin here; it takes the rest.
+            yield page.find("<!--", start), len(page), None
+            return
+        tag = None
+        found = _SKIPPED.match(page, start)
+        if not found:
+            found = tag = pattern.match(page, start)
+            if not found and pattern is _QUOTED_TAG:
+                found = tag = _TAG.match(page, start)
+                if found:
+                    pattern = _TAG
+        end = found.end() if found else start + 1
+        if found:
+            yield start, end, tag
+        start = page.find("<", end)
+
+
 def parse(page: str | None) -> list[Node]:
     """Nodes of a page in page order, parents first.  The first is the page itself."""
     nodes = [Node("", -1, 0)]
     page = page or ""
     opened = [0]  # nodes of the open elements
+    places = defaultdict(list)  # where in that list the open elements of each tag are
     text, links, at = -1, 0, 0  # node that takes text; depth of open links
 
     def add(piece: str) -> None:
@@ -92,24 +123,23 @@ def parse(page: str | None) -> list[Node]:
             nodes[text].link_chars += len(piece.strip())
 
     def close(names: frozenset[str], within: frozenset[str] = frozenset()) -> None:
+        """Close the innermost element of these names, unless one of ``within`` is inside it."""
         nonlocal text, links
-        for i in range(len(opened) - 1, 0, -1):
-            tag = nodes[opened[i]].tag
-            if tag in names:
-                del opened[i:]
-                text, links = -1, 0
-                return
-            if tag in within:
-                return
-
-    for token in _TOKEN.finditer(page):
-        if token.start() > at:
-            add(page[at:token.start()])
-        at = token.end()
-        tag = (token[3] or token[6] or "").lower()
-        if not tag:
+        at, limit = (max([places[tag][-1] for tag in tags if places[tag]], default=0)
+                     for tags in (names, within))
+        if at and at >= limit:
+            for node in opened[at:]:
+                places[nodes[node].tag].pop()
+            del opened[at:]
+            text, links = -1, 0
+
+    for start, end, token in _tags(page):
+        if start > at:
+            add(page[at:start])
+        at = end
+        if not token:
             continue
-        closing = bool(token[2] or token[5])
+        tag, closing = token[2].lower(), bool(token[1])
         if tag in INLINE:
             if tag == "a":
                 links = max(0, links - 1) if closing else 1
@@ -129,8 +159,9 @@ def parse(page: str | None) -> list[Node]:
             continue
         parent = opened[-1]
         nodes.append(Node(tag, parent, nodes[parent].depth + 1,
-                          _groups(tag, token[4] or token[7] or "")))
+                          _groups(tag, token[3])))
         nodes[parent].children += 1
+        places[tag].append(len(opened))
         opened.append(len(nodes) - 1)
     if at < len(page):
         add(page[at:])

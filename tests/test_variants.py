@@ -63,7 +63,9 @@ def test_spans_equal_a_search_of_all_splits():
         totals = [rng.randint(1, 50) for _ in range(rng.randint(1, 8))]
         counts = [rng.choice([0, 0, 1, 5, 20]) for _ in totals]
         counts[rng.randrange(len(counts))] += 1
-        assert span_starts(np.array(counts), np.array(totals)) == plain_starts(counts, totals, 0.05)
+        table = np.array([counts, counts[::-1]])
+        assert span_starts(table, np.array(totals)) == [
+            plain_starts(row, totals, 0.05) for row in (counts, counts[::-1])]
 
 
 def test_planted_shifts_are_found(spark):

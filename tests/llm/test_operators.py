@@ -62,6 +62,23 @@ def test_all_filters_take_odd_and_empty_tables(spark):
     assert simhash.without_near_duplicates(odd).where("doc_id = 1").count() == 1
 
 
+def test_filters_return_clashing_columns_unchanged(spark):
+    # Names that the operators use for columns of their own.
+    names = ["_row_a", "_row_b", "_size", "_key", "_copy", "_boilerplate", "_number", "print",
+             "other.columns", "hash"]
+    docs = spark.createDataFrame([(i, f"{i} some words of text here", "en", "a", 20, *range(i, i + 10))
+                                  for i in range(0, 60, 20)],
+                                 DOCS + "".join(f", `{name}` int" for name in names))
+    benchmark = spark.createDataFrame([(1, "other words than those of the documents")],
+                                      "item_id long, text string")
+    for run in (lambda df: line_frequency.cleaned_documents(df, least_words=1),
+                simhash.without_near_duplicates, mixing.mixed_documents,
+                lambda df: decontamination.without_benchmark(df, benchmark)):
+        found = run(docs)
+        assert found.columns == docs.columns and found.count()
+        assert {tuple(row) for row in found.collect()} <= {tuple(row) for row in docs.collect()}
+
+
 def test_mix_reaches_the_targets(spark):
     rng = random.Random(2)
     rows = [(i, words(rng, rng.randint(0, 30)), "en", source, 0)
@@ -244,6 +261,34 @@ def test_reordered_passages_are_found(spark):
     assert [(r.doc_id, r.item_id, r.covered_words, r.tiles) for r in found] == [(1, 7, 40, 2)]
 
 
+def test_tiling_equals_a_comparison_of_all_pairs(spark):
+    rng = random.Random(14)
+    phrase = words(rng, 7)  # in every item and document
+    items = {i: f"{phrase} {words(rng, rng.randint(0, 40))}" for i in range(25)}
+    items |= {100: "two words", 101: "one", 102: None, 103: "x y z", 104: phrase}
+    texts = {}
+    for i in range(60):
+        parts = [words(rng, 20), phrase]
+        for item in rng.sample(range(25), 2):
+            cut = items[item].split()
+            at, size = rng.randrange(len(cut)), rng.randint(3, 40)
+            parts += [" ".join(cut[at:at + size]), words(rng, 3)]
+        texts[i] = " ".join([*parts, rng.choice(["one", "two words", "two", "x y", "x y z"])])
+    wanted = {}
+    for i, text in texts.items():
+        for item, given in items.items():
+            own = decontamination.words_of(given)
+            tiles = own and decontamination.greedy_tiles(
+                own, [decontamination.words_of(text)], min(5, len(own)))
+            if own and sum(tiles) >= 0.5 * len(own):
+                wanted[i, item] = (len(own), sum(tiles))
+    docs = spark.createDataFrame([(i, text, "en", "a", 0) for i, text in texts.items()], DOCS)
+    table = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = decontamination.tile_benchmark(docs, table).collect()
+    assert {(r.doc_id, r.item_id): (r.item_words, r.covered_words) for r in found} == wanted
+    assert len(found) == len(wanted) and {100, 101, 103} <= {item for _, item in wanted}
+
+
 def test_token_counts_of_all_prefixes_match_the_library(texts):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     counter = token_counts.PrefixCounter(model)

@@ -16,14 +16,16 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordcast.llm.tables import ROW_KEY, stored, with_row_key
+from wordcast.llm.tables import ROW_KEY, keeps_columns, stored, with_row_key
 
 # 8 MB of bits: with a million benchmark windows about 1 in 70 others pass.
 BITMAP_BITS = 1 << 26
@@ -105,19 +107,43 @@ def greedy_tiles(item: list[bytes], runs: list[list[bytes]], least: int) -> list
 
 
 def benchmark_windows(benchmark: DataFrame, seed_words: int) -> DataFrame:
-    """Distinct windows ``(seed, item_id)`` of the benchmark items."""
+    """Windows of the benchmark items ``(seed, times, item_id)``, and how often an item has each."""
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(window_hashes(words_of(text), seed_words)).view(np.int64)
+            found = [np.unique(window_hashes(words_of(text), seed_words), return_counts=True)
                      for text in batch.column(1).to_pylist()]
             ids = batch.column(0).take(pa.array(np.repeat(
-                np.arange(len(found)), [len(x) for x in found])))
-            hashes = np.concatenate(found) if found else np.empty(0, np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes), ids], ["seed", "item_id"])
+                np.arange(len(found)), [len(seeds) for seeds, _ in found])))
+            hashes, times = map(np.concatenate, zip((np.empty(0, np.uint64), np.empty(0, int)),
+                                                    *found))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes.view(np.int64)), pa.array(times), ids],
+                ["seed", "times", "item_id"])
 
     items = benchmark.select("item_id", "text")
     kind = items.schema["item_id"].dataType.simpleString()
-    return items.mapInArrow(seeds, f"seed long, item_id {kind}").distinct()
+    return items.mapInArrow(seeds, f"seed long, times long, item_id {kind}").distinct()
+
+
+def telling_windows(seeds: DataFrame, pieces: DataFrame, seed_words: int,
+                    least_coverage: float) -> DataFrame:
+    """``(seed, item_id)`` without windows that an item can spare, the most common first.
+
+    A tile of n words holds at least n / seed_words windows.  So whatever covers
+    the wanted share of an item has a known least number of its windows, and
+    one fewer can be left out without losing a match.  A phrase that very many
+    items and documents share then no longer brings all of them together.
+    """
+    common = pieces.select(F.explode("seeds").alias("seed")).groupBy("seed").agg(
+        F.count("*").alias("pieces"))
+    item = Window.partitionBy("item_id")
+    words = F.sum("times").over(item) + seed_words - 1
+    spare = F.ceil(least_coverage * words / seed_words) - 1
+    passed = F.sum("times").over(item.orderBy(F.desc("pieces"), "seed"))
+    # Windows that no document has find nothing, but count as the item's words.
+    return seeds.join(common, "seed", "left").select(
+        "seed", "item_id", "pieces", spare.alias("spare"), passed.alias("passed")).where(
+        "pieces is not null and passed > spare").select("seed", "item_id")
 
 
 def _bitmap(seeds: DataFrame) -> bytes:
@@ -169,23 +195,42 @@ def shared_runs(docs: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame
                                   "seeds array<long>, runs array<string>")
 
 
+def _item_words(text: Column) -> Column:
+    @F.pandas_udf("int")
+    def of_items(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: len(words_of(text)))
+    return of_items(text)
+
+
 def tile_benchmark(docs: DataFrame, benchmark: DataFrame, seed_words: int = 5,
                    least_coverage: float = 0.5) -> DataFrame:
     """Documents that hold benchmark items, one row per document and item.
 
     Columns: ROW_KEY, doc_id, item_id, item_words, covered_words, tiles,
     coverage.  Only pairs whose coverage is at least ``least_coverage`` are
-    returned.  Items of fewer than ``seed_words`` words can't be told from
-    chance and are never found; null and empty texts hold nothing.
+    returned.  Items of fewer than ``seed_words`` words are found where a
+    document holds them whole.  Null and empty texts and items hold nothing.
     """
+    items = stored(benchmark.select("item_id", "text", F.least(
+        _item_words(F.col("text")), F.lit(seed_words)).alias("size")), "benchmark-items")
+    sizes = {row.size for row in items.select("size").distinct().collect()} - {0}
+    found = [_tile_items(docs, items.where(F.col("size") == size), size, least_coverage)
+             for size in sorted(sizes | {seed_words}, reverse=True)]
+    return reduce(DataFrame.unionByName, found)
+
+
+def _tile_items(docs: DataFrame, benchmark: DataFrame, seed_words: int,
+                least_coverage: float) -> DataFrame:
+    """The same for items of at least ``seed_words`` words."""
     seeds = stored(benchmark_windows(benchmark, seed_words), "benchmark-windows")
     hits = stored(shared_runs(docs, seeds, seed_words).withColumn(
         "piece", F.xxhash64("runs")), "benchmark-runs")
     # Copies of a document share their runs: each set of runs is tiled once.
     pieces = hits.groupBy("piece").agg(F.first("seeds").alias("seeds"),
                                        F.first("runs").alias("runs"))
+    telling = telling_windows(seeds, pieces, seed_words, least_coverage)
     pairs = pieces.select("piece", F.explode("seeds").alias("seed")).join(
-        seeds, "seed").select("piece", "item_id").distinct()
+        telling, "seed").select("piece", "item_id").distinct()
     tiled = (pairs.join(pieces.select("piece", "runs"), "piece")
              .join(benchmark.select("item_id", F.col("text").alias("item")), "item_id")
              .select("piece", "item_id", "runs", "item"))
@@ -211,6 +256,7 @@ def tile_benchmark(docs: DataFrame, benchmark: DataFrame, seed_words: int = 5,
     return hits.select(*ROW_KEY, "doc_id", "piece").join(covered, "piece").drop("piece")
 
 
+@keeps_columns
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """The documents that hold no benchmark item."""
     found = stored(tile_benchmark(docs, benchmark, **settings).select(*ROW_KEY).distinct(),

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordcast.llm.tables import ROW_KEY, same, stored, with_row_key
+from wordcast.llm.tables import ROW_KEY, keeps_columns, same, stored, with_row_key
 
 SPACE = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
@@ -181,6 +181,7 @@ def judge_documents(docs: DataFrame, max_documents: int = 10, max_share: float =
         (~failed & ~depleted).alias("kept"))
 
 
+@keeps_columns
 def cleaned_documents(docs: DataFrame, **limits) -> DataFrame:
     """The documents kept, without their boilerplate lines; n_chars follows the text."""
     verdicts = stored(

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordcast.llm.tables import same, stored, word_count
+from wordcast.llm.tables import keeps_columns, same, stored, word_count
 
 RANGES_PER_UNIT = 64
 
@@ -158,6 +158,7 @@ def mix_sources(docs: DataFrame, quality: Column | None = None, **settings) -> D
         copies(F.col("key")).alias("copies"))
 
 
+@keeps_columns
 def mixed_documents(docs: DataFrame, quality: Column | None = None, seed: int = 0,
                     **settings) -> DataFrame:
     """The documents themselves, each as often as the mix takes it.

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordcast.llm.components import connected_components
-from wordcast.llm.tables import ROW_KEY, stored, with_row_key
+from wordcast.llm.tables import ROW_KEY, keeps_columns, stored, with_row_key
 
 SEED = 42
 # Rows a task gathers before it compares them; whole cells stay together.
@@ -242,6 +242,7 @@ def near_duplicate_groups(docs: DataFrame, **settings) -> DataFrame:
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
 
 
+@keeps_columns
 def without_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """One document of each group: that with the smallest doc_id; of repeated rows one stays."""
     _, groups = near_duplicates(docs, **settings)

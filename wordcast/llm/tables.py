@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from wordcast.session import new_work_dir
 # Two independent 64-bit hashes name a row in later joins.  Rows that agree in
 # every column share them.
 ROW_KEY = ("_row_a", "_row_b")
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+OTHERS = "other_columns"
 
 
 def stored(df: DataFrame, name: str, **options) -> DataFrame:
@@ -37,6 +40,25 @@ def with_row_key(df: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     })
 
 
+def keeps_columns(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a filter of documents work beside any other columns, whatever their names.
+
+    Columns that documents do not have of themselves travel in one struct, so
+    none can clash with a name that the filter uses inside.
+    """
+    @wraps(step)
+    def run(docs: DataFrame, *args, **settings) -> DataFrame:
+        others = [name for name in docs.columns if name not in DOCUMENT_COLUMNS]
+        if not others:
+            return step(docs, *args, **settings)
+        own = [name for name in docs.columns if name in DOCUMENT_COLUMNS]
+        packed = docs.select(*own, F.struct(*[F.col(f"`{name}`") for name in others]).alias(OTHERS))
+        return step(packed, *args, **settings).select(*[
+            name if name in own else F.col(OTHERS).getField(name).alias(name)
+            for name in docs.columns])
+    return run
+
+
 def same(left: Column, right: Column) -> Column:
     """Equality in which two nulls are equal."""
     return left.eqNullSafe(right)

@@ -7,9 +7,10 @@ import math
 import numpy as np
 import pytest
 
+from conftest import data_dir
 from golden import write_corpus
 from wordcast.operators import evaluation, mixture
-from wordcast.plans.evaluation import fitted_model_top_words
+from wordcast.plans.evaluation import fitted_model_top_words, fitted_weights_by_period
 from wordcast.plans.phrases import best_continuations
 
 
@@ -85,3 +86,13 @@ def test_continuations_equal_all_paths(spark):
         2, 3, contexts).orderBy("w1", "w2", "rank").collect()
     assert [(r.w1, r.w2, -r.prob, r.next) for r in found] == [
         (*key, *path) for key in (("a", "b"), ("c", "c")) for path in sorted(paths[key])[:3]]
+
+
+def test_periods_have_their_own_weights(spark):
+    rows = fitted_weights_by_period(spark, data_dir("sf0.01")).collect()
+    assert {r.period for r in rows} == {"early", "late"}
+    assert len({(r.period, r.bucket) for r in rows}) == len(rows)
+    for row in rows:
+        assert min(row.a, row.b, row.c) >= 0 and math.isclose(row.a + row.b + row.c, 1)
+        assert row.own_log >= row.shared_log and row.occurrences > 0
+    assert any(r.own_log > r.shared_log for r in rows)

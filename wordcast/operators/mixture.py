@@ -107,3 +107,11 @@ def fit_weights(estimates: DataFrame, tolerance: float = 1e-8,
                         STEPS[-1])
             fit.weights = fit.weights + step * moves[row.bucket]
     return fits
+
+
+def log_likelihoods(estimates: DataFrame, weights: dict[int, np.ndarray]) -> dict[int, float]:
+    """The sum of ``cnt * ln(score)`` per bucket of ``estimates`` under given weights."""
+    if not weights:
+        return {}
+    return {row.bucket: row.fit for row in estimates.groupBy("bucket").agg(
+        F.sum(F.col("cnt") * F.log(_mix(weights))).alias("fit")).collect()}

@@ -40,6 +40,20 @@ def top_next_words(model: DataFrame, k: int = 5) -> DataFrame:
     return model.where(F.col("rank") <= k).select("w1", "w2", "rank", "w3", "prob")
 
 
+def completions(model: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` best next words that begin with ``typed``, for every beginning of one.
+
+    A context and beginning have at most one row per word of the vocabulary;
+    what cannot be among the best is dropped before the shuffle.
+    """
+    length = F.explode(F.sequence(F.lit(1), F.char_length("w3")))
+    typed = model.select("w1", "w2", "w3", "prob", length.alias("length")).select(
+        "w1", "w2", F.substring("w3", F.lit(1), F.col("length")).alias("typed"), "w3", "prob")
+    order = Window.partitionBy("w1", "w2", "typed").orderBy(*context_order())
+    return typed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "w1", "w2", "typed", "rank", "w3", "prob")
+
+
 def distinct_scores(scored_text: DataFrame) -> DataFrame:
     """One row per distinct ``(w1, w2, w3, prob_text)``, prob parsed back from the text."""
     return (scored_text.select("w1", "w2", "w3", "prob_text").distinct()

@@ -115,6 +115,43 @@ def fitted_model_top_words(spark: SparkSession, folder: str, out_root: str | Non
     return ranking.top_next_words(_ranked_by_fit(build_count_tables(*records), weights), 5)
 
 
+PERIODS = {"early": "year < 2000", "late": "year >= 2000"}
+
+
+def fitted_weights_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Weights fitted to early and to late years, and what a common set would lose.
+
+    In each period, years divisible by 5 fit the weights and the others give the
+    counts.  ``own_log`` and ``shared_log`` are the mean logarithms of the score
+    under the period's own weights and under those fitted to both periods.
+    """
+    tables = CorpusTables.in_folder(folder)
+    records = [read_records(spark, tables.path(n), n) for n in (1, 2, 3)]
+    parts = []
+    for number, years in enumerate(PERIODS.values()):
+        train = build_count_tables(*[part.where(f"{years} and year % 5 <> 0") for part in records])
+        fitting = trigram_counts(ngram_prefix(records[2].where(f"{years} and year % 5 = 0"), 3))
+        parts.append(evaluation.with_estimates(evaluation.heldout_evidence(fitting, train)).where(
+            "c2 > 0 and cnt > 0").select(
+            F.lit(number).alias("period"), evaluation.count_level(F.col("c2")).alias("level"), "cnt",
+            *[F.greatest(name, F.lit(0.0)).alias(name) for name in mixture.ESTIMATES]))
+    estimates = _stored(parts[0].unionByName(parts[1]).where("p3 + p2 + p1 > 0"),
+                        "estimates-by-period")
+    levels = len(evaluation.CONTEXT_COUNT_BOUNDS) + 1
+    own = mixture.fit_weights(estimates.withColumn(
+        "bucket", F.col("period") * levels + F.col("level")))
+    shared = mixture.fit_weights(estimates.withColumnRenamed("level", "bucket"))
+    shared_logs = mixture.log_likelihoods(
+        estimates.withColumn("bucket", F.col("period") * levels + F.col("level")),
+        {bucket: shared[bucket % levels].weights for bucket in own})
+    bounds, names = (0, *evaluation.CONTEXT_COUNT_BOUNDS), list(PERIODS)
+    rows = [(names[bucket // levels], bounds[bucket % levels], *fit.weights.tolist(),
+             fit.occurrences, max(fit.log_likelihood, shared_logs[bucket]) / fit.occurrences,
+             shared_logs[bucket] / fit.occurrences) for bucket, fit in sorted(own.items())]
+    return spark.createDataFrame(rows, "period string, bucket long, a double, b double, c double, "
+                                       "occurrences long, own_log double, shared_log double")
+
+
 HELDOUT_SPLIT_CTE = CORPUS_RECORDS_CTE + r""",
 unigrams AS (SELECT w, CAST(sum(match_count) AS BIGINT) AS cnt FROM unigram_tokens
              WHERE year < 2000 GROUP BY w),

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wordcast import schemas
-from wordcast.operators import ranking
+from wordcast.operators import compact, ranking
 from wordcast.operators import requests as request_ops
 from wordcast.operators.corrections import corrected_contexts
 from wordcast.operators.counts import corpus_total_column
 from wordcast.operators.fallback import best_next_words
-from wordcast.plans.model import corpus_count_tables, next_word_model
+from wordcast.plans.model import corpus_count_tables, model_of_folder, next_word_model
 from wordcast.plans.model_sql import COUNT_TABLES_CTE, MODEL_CTE
-from wordcast.session import written
+from wordcast.session import new_work_dir, written
+from wordcast.sources import storage
 from wordcast.sources.corpus import CorpusTables
 
+LOG = logging.getLogger("wordcast")
+
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.CONTEXT_REQUESTS).parquet(path)
@@ -74,6 +79,32 @@ def correct_request_phrases(spark: SparkSession, folder: str) -> DataFrame:
         "request_id", "rank", "w1", "w2", "k1", "k2", "w3", "prob")
 
 
+def complete_typed_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """The five likeliest next words for every context and first letters of a next word."""
+    return ranking.completions(model_of_folder(spark, folder), 5)
+
+
+def publish_compact_model(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write the five best next words of every context as small files below ``out/model``.
+
+    Their size in bytes is logged and stored in ``out/report``.  Returns what
+    the files answer for every context of the model and every requested one.
+    """
+    tables = CorpusTables.in_folder(folder)
+    top = written(ranking.top_next_words(model_of_folder(spark, folder), 5), "top-next-words")
+    compact.write_compact(top, f"{out}/model")
+    size = storage.size_in_bytes(spark, f"{out}/model")
+    LOG.info("compact model: %d bytes", size)
+    spark.range(size, size + 1, numPartitions=1).toDF("bytes").write.parquet(f"{out}/report")
+    asked = request_ops.requested_contexts(read_requests(spark, tables.requests))
+    return compact.look_up(spark, f"{out}/model", top.select("w1", "w2").union(asked))
+
+
+def compact_lookup_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Next words as a phone would look them up, from files of a few bytes per suggestion."""
+    return publish_compact_model(spark, folder, new_work_dir(spark, "compact-model"))
+
+
 def requests_without_answer(spark: SparkSession, folder: str) -> DataFrame:
     """Unanswered requests counted by reason."""
     return request_ops.unanswered_requests(*_requests_and_model(spark, folder))
@@ -157,6 +188,12 @@ SELECT r.request_id, m.rank, r.w1, r.w2, c.k1, c.k2, m.w3, m.prob
 FROM requests r JOIN best c ON c.w1 = r.w1 AND c.w2 = r.w2 AND c.n = 1
 JOIN model m ON m.w1 = c.k1 AND m.w2 = c.k2 AND m.rank <= 5"""
 
+COMPLETE_TYPED_LETTERS_SQL = f"""WITH {MODEL_CTE},
+typed AS (SELECT w1, w2, w3, prob, substr(w3, 1, unnest(range(1, length(w3) + 1))) AS typed FROM model),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY w1, w2, typed ORDER BY round(prob, 6) DESC, w3)
+                          AS INTEGER) AS rank FROM typed)
+SELECT w1, w2, typed, rank, w3, prob FROM ranked WHERE rank <= 5"""
+
 REQUESTS_WITHOUT_ANSWER_SQL = f"""WITH {MODEL_CTE}, {REQUEST_TOKENS_CTE},
 reasons AS (
     SELECT coalesce(r.problem,

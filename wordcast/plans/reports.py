@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from wordcast.functions.text import TOTAL_WORD, ngram_tokens
 from wordcast.operators import records as record_ops
-from wordcast.operators import scoring
+from wordcast.operators import scoring, surroundings
 from wordcast.operators.usage import usage_changes
-from wordcast.plans.counting import word_counts_by_year
+from wordcast.plans.counting import trigram_counts, word_counts_by_year
 from wordcast.plans.evidence import PAIR_COUNTS_CTE
 from wordcast.plans.model import (CountTables, build_count_tables, corpus_count_tables,
                                   next_word_model)
@@ -179,6 +179,10 @@ def usage_change_points(spark: SparkSession, folder: str) -> DataFrame:
     return usage_changes(word_counts_by_year(spark, folder))
 
 
+def words_used_alike(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of words with much the same neighbours, such as synonyms and spelling variants."""
+    return surroundings.words_used_alike(trigram_counts(spark, folder))
+
 
 CONTEXT_FANOUT_SQL = f"""WITH {COUNT_TABLES_CTE},
 scorable AS (

@@ -49,6 +49,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(status.getPath().getName()) for status in fs.listStatus(p))
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """Total length of all files below a folder."""
+    fs, p = _fs(spark, folder)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file; fails if it already exists."""
     fs, p = _fs(spark, path)

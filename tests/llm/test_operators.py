@@ -322,6 +322,34 @@ def test_archives_give_every_page_back(spark, tmp_path):
     assert rows[2].payload == big and rows[4].refers_to is None
 
 
+def test_shards_grow_with_the_bytes(spark, tmp_path):
+    rng = random.Random(5)
+    pages = [(i, f"http://{rng.randrange(50)}/", "y" * rng.choice([0, 10, 900, 5000]))
+             for i in range(300)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    manifest = warc.write_pages(table, str(tmp_path), shards=2, shard_bytes=8000)
+    total = sum(len(html) + 500 for _, _, html in pages)
+    shards = -(-total // 8000)
+    plain, before = collections.Counter(), 0
+    for _, _, html in sorted(pages, key=lambda page: (page[1], page[0])):
+        plain[before * shards // total] += 1
+        before += len(html) + 500
+    # Shards in which no page begins are left out and the others numbered on.
+    assert [r.records for r in manifest.orderBy("file").collect()] == [
+        plain[shard] for shard in sorted(plain)]
+    read = warc.read_pages(spark, str(tmp_path))
+    assert read.rdd.getNumPartitions() > 8
+    assert sorted(r.page_id for r in read.select("page_id").collect()) == list(range(300))
+
+
+def test_archive_of_an_empty_table(spark, tmp_path):
+    table = spark.createDataFrame([], "page_id long, url string, html string")
+    assert warc.write_pages(table, str(tmp_path)).count() == 0
+    assert warc.read_pages(spark, str(tmp_path)).count() == 0
+    assert warc.address("s3a://bucket/pages") == "s3://bucket/pages"
+    assert warc.address("file:///tmp/pages") == "/tmp/pages"
+
+
 def test_main_text_of_unseen_example_pages(spark):
     trees = html_text.train(spark, pages=300)
     rng, hits, given, wanted = random.Random(99), 0, 0, 0

@@ -14,11 +14,13 @@ from __future__ import annotations
 import gzip
 import hashlib
 import uuid
+from bisect import bisect_right
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordcast.llm.running import with_total_before
@@ -32,10 +34,17 @@ RECORDS = ("page_id long, url string, record_type string, payload_bytes long, "
            "payload_digest string, refers_to long, payload string")
 
 
+def address(folder: str) -> str:
+    """A folder as Arrow names it: Hadoop has other schemes for local files and S3."""
+    for theirs, ours in (("file:///", "/"), ("s3a://", "s3://"), ("s3n://", "s3://")):
+        if folder.startswith(theirs):
+            return ours + folder.removeprefix(theirs)
+    return folder
+
+
 def _located(folder: str) -> tuple[FileSystem, str]:
     """File system and path of a folder given as a URI or an absolute path."""
-    return FileSystem.from_uri(folder.replace("file:///", "/") if folder.startswith(
-        "file:///") else folder)
+    return FileSystem.from_uri(address(folder))
 
 
 def _member(headers: dict[str, str], block: bytes) -> bytes:
@@ -104,26 +113,42 @@ class _ShardFiles:
         return [(self.name, self.records, self.size, self.digest.hexdigest())]
 
 
-def shard_starts(pages: DataFrame, shards: int) -> list[tuple[str, int]]:
-    """The first (url, page_id) of every shard but the first: fixed shares of all bytes."""
-    sizes = pages.select("url", "page_id", (F.octet_length("payload") + 500).alias("size"))
+def shard_numbers(pages: DataFrame, least: int, shard_bytes: int) -> tuple[Column, int]:
+    """The shard of a row of ``pages`` by (url, page_id), and how many shards there are.
+
+    Shards hold equal shares of all bytes, at most about ``shard_bytes`` each.
+    Every task gets the list of their first keys, an entry per shard.
+    """
+    # Rows without a page_id come first.
+    key = [F.col("url"), F.coalesce("page_id", F.lit(-1 << 63)).alias("page_id")]
+    sizes = pages.select(*key, (F.octet_length("payload") + 500).alias("size"))
     placed = stored(with_total_before(sizes, [], ["url", "page_id"], "size", "before"),
                     "warc-order")
     total = placed.agg(F.sum("size")).first()[0] or 1
-    shard = F.floor(F.col("before") * shards / F.lit(total))
-    firsts = placed.groupBy(shard.alias("shard")).agg(
-        F.min(F.struct("url", "page_id")).alias("first")).where("shard > 0").orderBy("shard")
-    return [(row["first"]["url"], row["first"]["page_id"]) for row in firsts.collect()]
+    shards = max(least, -(-total // shard_bytes))
+    # Whole numbers up to 10**38, so that limits between shards are exact.
+    share = F.floor(F.col("before").cast("decimal(20,0)") * shards / F.lit(total))
+    firsts = placed.groupBy(share.alias("share")).agg(
+        F.min(F.struct("url", "page_id")).alias("first")).where("share > 0").select("first.*")
+    starts = sorted(tuple(row) for row in firsts.collect())
+
+    @F.pandas_udf("int")
+    def shard(urls: pd.Series, page_ids: pd.Series) -> pd.Series:
+        return pd.Series([bisect_right(starts, row) for row in zip(urls, page_ids)], dtype="int32")
+
+    return shard(*key), shards
 
 
 def write_pages(pages: DataFrame, folder: str, shards: int = 64, roll_bytes: int = 1 << 28,
-                date: str = "2000-01-01T00:00:00Z") -> DataFrame:
+                date: str = "2000-01-01T00:00:00Z", shard_bytes: int = 1 << 30) -> DataFrame:
     """Write a record for every row of ``(page_id, url, html)``; returns the manifest.
 
     Of rows with equal payloads of at least 1000 bytes, the one with the
     largest page_id is the response and the others revisit it.  Null html is
     an empty payload, null urls are empty.  A row that occurs twice is
     written twice.  An empty table gives an empty manifest and no files.
+    There are at least ``shards`` shards, and more if they would exceed
+    ``shard_bytes`` of payload; a task writes one.
     """
     records = pages.select(
         F.col("page_id").cast("long").alias("page_id"), F.coalesce("url", F.lit("")).alias("url"),
@@ -133,13 +158,11 @@ def write_pages(pages: DataFrame, folder: str, shards: int = 64, roll_bytes: int
                   .groupBy("digest").agg(F.max("page_id").alias("response"),
                                          F.count("*").alias("n")).where("n > 1").drop("n"),
                   "warc-responses")
-    starts = F.array(*[F.struct(F.lit(url), F.lit(page).cast("long"))
-                       for url, page in shard_starts(records, shards)])
-    shard = F.size(F.filter(starts, lambda first: first <= F.struct("url", "page_id")))
+    shard, shards = shard_numbers(records, shards, shard_bytes)
     planned = records.join(kept, "digest", "left").select(
         shard.alias("shard"), "page_id", "url", "payload", "digest",
         F.when(~same(F.col("response"), F.col("page_id")), F.col("response")).alias("refers_to"))
-    planned = planned.repartition(shards, "shard").sortWithinPartitions("shard", "url", "page_id")
+    planned = planned.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "url", "page_id")
     system, path = _located(folder)
     system.create_dir(path, recursive=True)
 
@@ -222,7 +245,8 @@ def read_pages(spark: SparkSession, folder: str, with_payload: bool = True) -> D
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
-    return files.repartition("file").mapInArrow(read, RECORDS)
+    # A given number of partitions is not merged, however short the list is.
+    return files.repartitionByRange(max(1, files.count()), "file").mapInArrow(read, RECORDS)
 
 
 def archive_pages_table(spark: SparkSession, folder: str) -> DataFrame:

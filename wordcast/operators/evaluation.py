@@ -46,7 +46,7 @@ def top_k_accuracy(test_triples: DataFrame, model: DataFrame, k: int = 5) -> Dat
         .alias("covered"),
         F.coalesce(F.sum(F.when(F.col("_hit"), F.col("cnt"))), zero).cast("long").alias("hits"))
     return summary.withColumn(
-        "accuracy", F.when(F.col("test_occurrences") > 0,
+        "accuracy", F.when(F.col("test_occurrences") != 0,
                            F.col("hits") / F.col("test_occurrences")))
 
 

@@ -126,9 +126,15 @@ def trigram_evidence(trigrams: DataFrame, bigrams: DataFrame, unigrams: DataFram
 
 def staged_evidence(trigrams: DataFrame, pair_counts: DataFrame, unigrams: DataFrame,
                     c0: Column | None = None) -> DataFrame:
-    """The six counts from stored pair-count rows (staged route)."""
+    """The six counts from stored pair-count rows (staged route).
+
+    Word counts are joined to the distinct suffix pairs, so triples never meet
+    on a single frequent word.
+    """
     c0 = corpus_total_column(unigrams) if c0 is None else c0
-    rows = attach_word_counts(gather_pair_counts(trigrams, pair_counts), unigrams)
+    tails = pair_counts.where(F.col("role") == SUFFIX).select("w2", "w3").distinct()
+    rows = gather_pair_counts(trigrams, pair_counts).join(
+        attach_word_counts(tails, unigrams), ["w2", "w3"])
     return with_corpus_total(rows, c0).select(*EVIDENCE_COLUMNS)
 
 

@@ -177,7 +177,7 @@ SELECT CAST(count(*) AS BIGINT) AS test_triples,
        CAST(coalesce(sum(t), 0) AS BIGINT) AS test_occurrences,
        CAST(coalesce(sum(CASE WHEN known THEN t END), 0) AS BIGINT) AS covered,
        CAST(coalesce(sum(CASE WHEN hit THEN t END), 0) AS BIGINT) AS hits,
-       CASE WHEN coalesce(sum(t), 0) > 0
+       CASE WHEN coalesce(sum(t), 0) <> 0
             THEN coalesce(sum(CASE WHEN hit THEN t END), 0) / sum(t) END AS accuracy
 FROM joined"""
 

@@ -298,8 +298,22 @@ def test_token_counts_of_all_prefixes_match_the_library(texts):
         plain = [len(counter.library.encode(text[:i])) for i in range(len(text) + 1)]
         assert counter.prefixes(text).tolist() == plain
         fits = max(i for i, n in enumerate(plain) if n <= 5)
-        assert counter.count_and_fit(text, 5) == (plain[-1], fits)
-    assert counter.count(None) == 0
+        assert list(counter.count_and_fit([text, None], 5)) == [(plain[-1], fits), (0, 0)]
+
+
+def test_token_counts_of_long_words_and_odd_tables(spark, texts):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = token_counts.PrefixCounter(model).library
+    rng = random.Random(11)
+    long = ["".join(rng.choices("abcdé漢😀\0", k=n)) for n in (62, 63, 64, 900)] + [" " * 200]
+    rows = list(enumerate([*texts, *long, *long]))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r for r in token_counts.count_tokens(table, model, limit=100).collect()}
+    for i, text in rows:
+        assert found[i].n_tokens == len(library.encode(text or ""))
+        assert found[i].n_bytes == len((text or "").encode())
+        assert found[i].over_limit == (found[i].n_tokens > 100)
+    assert token_counts.count_tokens(table.limit(0), model).count() == 0
 
 
 def test_archives_give_every_page_back(spark, tmp_path):

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordcast import schemas
 from wordcast.functions.scoring import rounded_score
 from wordcast.operators.collocations import strongest_collocations
 from wordcast.operators.records import ngram_prefix
@@ -14,7 +13,7 @@ from wordcast.operators.scoring import trigram_evidence, with_score
 from wordcast.plans.lookups import REQUEST_TOKENS_CTE, read_requests
 from wordcast.plans.model import corpus_count_tables, model_of_folder
 from wordcast.plans.model_sql import CORPUS_RECORDS_CTE, MODEL_CTE
-from wordcast.session import new_work_dir
+from wordcast.session import written
 from wordcast.sources.corpus import CorpusTables, read_records
 
 
@@ -25,9 +24,7 @@ def collocations_by_decade(spark: SparkSession, folder: str) -> DataFrame:
     pairs = dated.groupBy((F.col("year") - F.col("year") % 10).alias("decade"), "w1", "w2").agg(
         F.sum("match_count").alias("cnt"))
     # Four uses: written once, instead of four scans of the corpus.
-    table = new_work_dir(spark, "pairs-by-decade")
-    pairs.write.parquet(table)
-    return strongest_collocations(spark.read.parquet(table), 100)
+    return strongest_collocations(written(pairs, "pairs-by-decade"), 100)
 
 
 def best_continuations(model: DataFrame, length: int, k: int, contexts: DataFrame) -> DataFrame:
@@ -37,17 +34,22 @@ def best_continuations(model: DataFrame, length: int, k: int, contexts: DataFram
     prob)`` has the words as an array.  A phrase that is among the best of its
     context is also among the best after its first word.  So the best phrases
     are built from the end, and a context brings at most ``k`` rows into the
-    next join, however many phrases follow it.
+    next join, however many phrases follow it.  Only contexts that can be reached
+    from the given ones take part.
     """
+    steps = []
+    for _ in range(length):
+        reached = written(model.join(contexts, ["w1", "w2"], "left_semi"), "phrase-steps")
+        steps.append(reached)
+        contexts = reached.select(F.col("w2").alias("w1"), F.col("w3").alias("w2")).distinct()
     best = None
-    for left in range(length, 0, -1):
-        steps = model if left > 1 else model.join(contexts, ["w1", "w2"], "left_semi")
+    for step in reversed(steps):
         if best is None:
-            phrases = steps.select("w1", "w2", F.array("w3").alias("next"), "prob")
+            phrases = step.select("w1", "w2", F.array("w3").alias("next"), "prob")
         else:
             rest = best.select(F.col("w1").alias("w2"), F.col("w2").alias("w3"),
                                F.col("next").alias("_rest"), F.col("prob").alias("_prob"))
-            phrases = steps.join(rest, ["w2", "w3"]).select(
+            phrases = step.join(rest, ["w2", "w3"]).select(
                 "w1", "w2", F.concat(F.array("w3"), "_rest").alias("next"),
                 (F.col("prob") * F.col("_prob")).alias("prob"))
         order = Window.partitionBy("w1", "w2").orderBy(F.desc("prob"), "next")
@@ -57,10 +59,9 @@ def best_continuations(model: DataFrame, length: int, k: int, contexts: DataFram
 
 def continue_request_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The five most likely three-word continuations of each requested context."""
-    table = new_work_dir(spark, "model")
-    model_of_folder(spark, folder).write.parquet(table)
+    model = written(model_of_folder(spark, folder), "model")
     contexts = requested_contexts(read_requests(spark, CorpusTables.in_folder(folder).requests))
-    best = best_continuations(spark.read.schema(schemas.MODEL).parquet(table), 3, 5, contexts)
+    best = best_continuations(model, 3, 5, contexts)
     words = [F.get("next", i).alias(name) for i, name in enumerate(("w3", "w4", "w5"))]
     return best.select("w1", "w2", "rank", *words, "prob")
 

@@ -6,15 +6,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordcast.functions.text import TOTAL_WORD, ngram_tokens
-from wordcast.operators import records as record_ops
 from wordcast.operators import scoring, surroundings
+from wordcast.operators.counts import corpus_total_column
+from wordcast.operators.records import ngram_prefix, unigram_tokens
 from wordcast.operators.usage import usage_changes
 from wordcast.plans.counting import trigram_counts, word_counts_by_year
 from wordcast.plans.evidence import PAIR_COUNTS_CTE
-from wordcast.plans.model import (CountTables, build_count_tables, corpus_count_tables,
-                                  next_word_model)
+from wordcast.plans.model import CountTables, corpus_count_tables, next_word_model
 from wordcast.plans.model_sql import COUNT_TABLES_CTE, MODEL_CTE
+from wordcast.session import written
 from wordcast.sources import corpus
 from wordcast.sources.corpus import CorpusTables
 
@@ -81,8 +81,7 @@ def model_coverage_by_year(spark: SparkSession, folder: str) -> DataFrame:
     model = next_word_model(_counts(spark, folder))
     # Sum per year and triple before joining: raw lines of one hot context
     # collapse to one row per distinct next word and year.
-    triples = (record_ops.ngram_prefix(corpus.read_records(spark, tables.gram3, 3), 3,
-                                       keep_year=True)
+    triples = (ngram_prefix(corpus.read_records(spark, tables.gram3, 3), 3, keep_year=True)
                .groupBy("year", "w1", "w2", "w3")
                .agg(F.sum("match_count").cast("long").alias("match_count")))
     scored = model.select("w1", "w2", "w3", F.lit(True).alias("_scored"))
@@ -119,58 +118,46 @@ def _row_count(df: DataFrame):
     return df.agg(F.count(F.lit(1))).scalar()
 
 
-def _line_figures(lines: DataFrame, n: int):
-    """Lines in and rows emitted by the first step on one corpus, in one pass.
-
-    Returns a struct-valued scalar subquery with ``rows_in`` (every line) and
-    ``emitted`` (word rows for n = 1, kept prefixes for n = 2 and 3).
-    """
-    words = ngram_tokens(F.col("ngram"))
-    if n == 1:
-        emitted = F.size(F.array_distinct(F.array_remove(words, TOTAL_WORD)))
-    else:
-        emitted = (F.size(words) >= n).cast("long")
-    ngram = F.substring_index(F.col("value"), "\t", 1)
-    good = corpus.line_problem(F.col("value")).isNull()
-    figures = lines.select(ngram.alias("ngram"), good.alias("_good")).agg(F.struct(
-        F.count(F.lit(1)).alias("rows_in"),
-        F.coalesce(F.sum(F.when(F.col("_good"), emitted)), F.lit(0)).alias("emitted")))
-    return figures.scalar()
+def _counted(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """A stored count table that also keeps how many rows went into each count."""
+    return written(rows.groupBy(*keys).agg(F.sum("match_count").cast("long").alias("cnt"),
+                                           F.count(F.lit(1)).alias("rows")), name)
 
 
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows entering, emitted by and leaving each stage of the model build.
 
-    Every figure is a scalar subquery over lazily built tables, so Spark
-    evaluates them in one query; each corpus is scanned once for its line
-    figures, and the count tables are built once each.
+    The build runs once, each stage writing its table, and the figures are read
+    from these tables.  So they are right also where a lost executor made tasks
+    run twice, which counters kept by the tasks themselves are not.
     """
     tables = CorpusTables.in_folder(folder)
     lines = {n: corpus.read_corpus_lines(spark, tables.path(n)) for n in (1, 2, 3)}
-    figures = {n: _line_figures(lines[n], n) for n in (1, 2, 3)}
-    recs = {n: corpus.parse_lines(lines[n], n) for n in (1, 2, 3)}
-    counts = build_count_tables(recs[1], recs[2], recs[3])
-    pair_rows = scoring.join_pair_counts(counts.trigrams, counts.bigrams)
+    records = {n: corpus.parse_lines(lines[n], n) for n in (1, 2, 3)}
+    words = _counted(unigram_tokens(records[1]), ["w"], "words")
+    pairs = _counted(ngram_prefix(records[2], 2), ["w1", "w2"], "pairs")
+    triples = _counted(ngram_prefix(records[3], 3), ["w1", "w2", "w3"], "triples")
+    pair_rows = written(scoring.join_pair_counts(triples, pairs), "pair-counts")
     score_rows = scoring.score_trigrams(scoring.staged_evidence(
-        counts.trigrams, scoring.tag_pair_roles(pair_rows.drop("role")), counts.unigrams,
-        counts.c0()))
-    n_words = _row_count(counts.unigrams)
-    n_pairs = _row_count(counts.bigrams)
-    n_triples = _row_count(counts.trigrams)
-    n_pair_rows = _row_count(pair_rows)
-    n_scores = _row_count(score_rows)
+        triples.drop("rows"), pair_rows, words.drop("rows"), corpus_total_column(words)))
+
+    emitted = [table.agg(F.coalesce(F.sum("rows"), F.lit(0))).scalar()
+               for table in (words, pairs, triples)]
+    n_lines = [_row_count(lines[n]) for n in (1, 2, 3)]
+    n_words, n_pairs, n_triples, n_pair_rows, n_scores = map(
+        _row_count, (words, pairs, triples, pair_rows, score_rows))
     stages = [
-        ("words", figures[1].getField("rows_in"), figures[1].getField("emitted"), n_words + 1),
-        ("pairs", figures[2].getField("rows_in"), figures[2].getField("emitted"), n_pairs),
-        ("triples", figures[3].getField("rows_in"), figures[3].getField("emitted"), n_triples),
+        ("words", n_lines[0], emitted[0], n_words + 1),
+        ("pairs", n_lines[1], emitted[1], n_pairs),
+        ("triples", n_lines[2], emitted[2], n_triples),
         ("pair_counts", n_pairs + n_triples, n_pairs + 2 * n_triples, n_pair_rows),
         ("scores", n_triples + n_pair_rows, n_triples + n_pair_rows, n_scores),
         ("model", n_scores, n_scores, n_scores),
     ]
     rows = [F.struct(F.lit(name).alias("stage"), rows_in.cast("long").alias("rows_in"),
-                     emitted.cast("long").alias("rows_emitted"),
+                     rows_emitted.cast("long").alias("rows_emitted"),
                      out.cast("long").alias("rows_out"))
-            for name, rows_in, emitted, out in stages]
+            for name, rows_in, rows_emitted, out in stages]
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 

@@ -126,6 +126,9 @@ def format_conversations(conversations: DataFrame, ranks_file: str,
     others count on), ``loss_from`` and ``loss_until`` (bounds of its stretches
     of tokens under the loss mask), ``ancestors`` (intervals ``from, until`` of the sequence).
     Second table: ``conv_id, tree, start`` of the conversation's last turn.
+
+    Rows without a ``conv_id`` form one conversation.  An empty table gives two
+    empty ones.  The turns of one conversation are held in memory together.
     """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

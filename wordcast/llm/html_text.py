@@ -225,7 +225,11 @@ def main_text(page: str | None, trees: Trees) -> str:
 
 
 def extracted(page: Column, trees: Trees, spark: SparkSession) -> Column:
-    """The main text of each page; null and empty pages have an empty one."""
+    """The main text of each page; null and empty pages have an empty one.
+
+    A page is read whole, in time and memory that follow its length.  An empty
+    table gives an empty one.
+    """
     shared = spark.sparkContext.broadcast(trees)
 
     @F.pandas_udf("string")

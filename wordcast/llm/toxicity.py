@@ -159,7 +159,11 @@ def train(labelled: DataFrame, features: int = FEATURES, penalty: float = 1e-3)
 
 
 def scores(text: Column, classifier: Classifier, spark: SparkSession) -> Column:
-    """Score of each text, from 0 to 1.  The classifier has a fixed size of 4 MB."""
+    """Score of each text, from 0 to 1.  The classifier has a fixed size of 4 MB.
+
+    Null and empty texts have no features and get the score of the intercept;
+    long texts are scored whole.  An empty table gives an empty one.
+    """
     shared = spark.sparkContext.broadcast(classifier)
 
     @F.pandas_udf("double")

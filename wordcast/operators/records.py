@@ -44,25 +44,32 @@ def ngram_prefix(records: DataFrame, n: int, keep_year: bool = False) -> DataFra
             .select("key", *words, *extra, "match_count"))
 
 
-def text_ngram_words(documents: DataFrame, n: int, weight=None) -> DataFrame:
-    """Every run of ``n`` consecutive words of each document, as word columns.
+def word_runs(documents: DataFrame, n: int, weight=None) -> DataFrame:
+    """Each word of each document with the ``n - 1`` words after it, null past the end.
 
-    Words are maximal runs of characters other than space, tab, CR and LF;
-    runs cross line breaks but never documents.  Output
-    ``(doc_id, pos, w1..wn, match_count)`` with ``match_count`` given by
-    ``weight`` (a column over the document row, default 1).
+    Words are maximal runs of characters other than space, tab, CR and LF.  Output
+    ``(doc_id, match_count, pos, w1..wn)`` with ``match_count`` given by ``weight`` (a
+    column over the document row, default 1).  A row holds only its own words: carrying
+    the whole text along would cost the square of its length.
     """
     weight = F.lit(1).cast("long") if weight is None else weight.cast("long")
     tokenised = documents.where(F.col("text").isNotNull()).select(
         "doc_id", weight.alias("match_count"), whitespace_tokens(F.col("text")).alias("_t"))
-    exploded = tokenised.select("doc_id", "match_count", "_t",
-                                F.posexplode("_t").alias("pos", "w1"))
-    words = [F.col("w1")] + [F.get(F.col("_t"), F.col("pos") + i).alias(WORD_COLUMNS[i])
-                             for i in range(1, n)]
-    out = exploded.select("doc_id", F.col("pos").cast("int").alias("pos"), *words, "match_count")
-    if n > 1:
-        out = out.where(F.col(WORD_COLUMNS[n - 1]).isNotNull())
-    return out
+    shifted = [F.slice("_t", i + 1, F.size("_t")).alias(WORD_COLUMNS[i]) for i in range(n)]
+    return tokenised.select("doc_id", "match_count", F.posexplode(F.arrays_zip(*shifted)).alias(
+        "pos", "_run")).select("doc_id", "match_count", "pos", *(
+            F.col("_run")[name].alias(name) for name in WORD_COLUMNS[:n]))
+
+
+def text_ngram_words(documents: DataFrame, n: int, weight=None) -> DataFrame:
+    """Every run of ``n`` consecutive words of each document, as word columns.
+
+    Runs cross line breaks but never documents.  Output
+    ``(doc_id, pos, w1..wn, match_count)``, see :func:`word_runs`.
+    """
+    words = WORD_COLUMNS[:n]
+    return word_runs(documents, n, weight).where(F.col(words[-1]).isNotNull()).select(
+        "doc_id", "pos", *words, "match_count")
 
 
 def records_from_text(documents: DataFrame, n: int, weight=None) -> DataFrame:
@@ -83,19 +90,13 @@ def records_from_text_all(documents: DataFrame, sizes=(1, 2, 3), weight=None) ->
     Each word position yields up to one record per n (fewer near the end of
     a document), so the documents are tokenised and exploded once.
     """
-    weight = F.lit(1).cast("long") if weight is None else weight.cast("long")
-    tokenised = documents.where(F.col("text").isNotNull()).select(
-        "doc_id", weight.alias("match_count"), whitespace_tokens(F.col("text")).alias("_t"))
-    exploded = tokenised.select("doc_id", "match_count", "_t",
-                                F.posexplode("_t").alias("pos", "_w"))
-    candidates = []
-    for n in sizes:
-        words = [F.get(F.col("_t"), F.col("pos") + i) for i in range(n)]
-        candidates.append(F.when(words[-1].isNotNull(), F.struct(
-            F.lit(n).cast("int").alias("n"), F.concat_ws(" ", *words).alias("ngram"))))
-    grams = F.filter(F.array(*candidates), lambda g: g.isNotNull())
-    return (exploded.select("doc_id", F.col("pos").cast("int").alias("pos"), "match_count",
-                            F.inline(grams))
+    # The text of n words is null where one of them is missing.
+    grams = [F.struct(F.lit(n).cast("int").alias("n"), F.concat(*[
+        part for name in WORD_COLUMNS[:n] for part in (F.lit(" "), F.col(name))][1:]).alias("ngram"))
+        for n in sizes]
+    return (word_runs(documents, max(sizes), weight)
+            .select("doc_id", "pos", "match_count", F.inline(F.array(*grams)))
+            .where(F.col("ngram").isNotNull())
             .select("doc_id", "n", "pos", "ngram", F.lit(None).cast("int").alias("year"),
                     "match_count"))
 

@@ -6,6 +6,7 @@ import itertools
 import random
 
 from conftest import data_dir
+from wordcast.operators import surroundings
 from wordcast.operators.surroundings import words_used_alike
 from wordcast.plans.counting import trigram_counts
 
@@ -43,6 +44,12 @@ def test_pairs_near_the_limit(spark):
           [row[:3] for row in rows])
 
 
+def test_words_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(surroundings, "BLOCK_WORDS", 100)
+    counts = trigram_counts(spark, data_dir("sf0.1"))
+    check(words_used_alike(counts), [(r.w1, r.w2, r.w3) for r in counts.collect()])
+
+
 def test_few_neighbours_and_empty_tables(spark):
     few = [("a", w, str(i), 1) for w in "xy" for i in range(8)]
     assert words_used_alike(spark.createDataFrame(few, TRIPLES)).count() == 0

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import time
+from collections import Counter
 
 from wordcast.operators.records import records_from_text_all
+from wordcast.plans import documents
 
 DOCUMENTS = "doc_id long, text string"
 
@@ -18,3 +20,20 @@ def test_a_long_text_takes_time_by_its_length(spark):
     n = len(words)
     assert found[:2] == (3 * n - 3, sum(k * (k - 1) // 2 for k in (n, n - 1, n - 2)))
     assert found[2] == "w999 w0 w1"
+
+
+def test_evidence_of_common_and_rare_words(spark, monkeypatch):
+    monkeypatch.setattr(documents, "COMMON_WORDS", 6)
+    # Made-up texts: repeated pairs, a lone word, the placeholder *, an empty and a null one.
+    texts = ["a b a b a c", "a b", "rare", "b a * a b x a", "", None, "a b a b a c"]
+    counts = {n: Counter() for n in (1, 2, 3)}
+    for doc_id, text in enumerate(texts):
+        words = (text or "").split()
+        for n, count in counts.items():
+            for i in range(len(words) - n + 1):
+                count[tuple(words[i:i + n])] += 1 + doc_id % 3
+    del counts[1]["*",]
+    expected = {(*t, n3, counts[2][t[:2]], counts[2][t[1:]], counts[1][t[1:2]], counts[1][t[2:]],
+                 counts[1].total()) for t, n3 in counts[3].items() if "*" not in t[1:]}
+    found = documents.text_evidence(spark.createDataFrame(list(enumerate(texts)), DOCUMENTS))
+    assert sorted(map(tuple, found.collect())) == sorted(expected)

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from golden import EXPECTED_MODEL, golden_folder
+from wordcast.operators import ranking
 from wordcast.plans import incremental, jobs, model, publish
 from wordcast.plans.resumable import build_model_resumable, stage_folders
+from wordcast.session import checkpoint_root
 from wordcast.sources import storage, text_tables
 from wordcast.sources.corpus import CorpusTables, read_corpus_lines
 
@@ -110,3 +112,16 @@ def test_single_file_listing(spark, golden, tmp_path):
     assert lines == listed
     assert lines[:3] == ["* a b 0.850898\t", "a a a 0.407437\t", "a b c 0.426289\t"]
 
+
+def test_single_file_listing_keeps_little_besides(spark, tmp_path):
+    # Made-up model rows.
+    rows = spark.range(100_000).selectExpr("concat('w', id % 100) w1", "concat('x', id % 7000) w2",
+                                           "concat('y', id) w3", "id / 1e5 prob")
+    root = checkpoint_root(spark)
+    before = storage.size_in_bytes(spark, root)
+    out = str(tmp_path / "listing")
+    text_tables.write_listing(rows, ranking.probability_order(), out, single_file=True)
+    assert storage.size_in_bytes(spark, root) - before < storage.size_in_bytes(spark, out)
+    lines = [r.value for r in text_tables.read_lines(spark, out).collect()]
+    expected = sorted(rows.collect(), key=lambda r: (r.w1, r.w2, -r.prob, r.w3))
+    assert [line.split(" ")[:3] for line in lines] == [[r.w1, r.w2, r.w3] for r in expected]

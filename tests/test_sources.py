@@ -10,7 +10,7 @@ from wordcast.plans.counting import word_counts
 from wordcast.sources import text_tables
 from wordcast.plans.build import build_model_from_delivered
 from wordcast.plans.model import model_of_folder
-from wordcast.sources.sequencefile import read_sequencefile
+from wordcast.sources.sequencefile import BLOCK_SIZE, read_sequencefile, record_blocks, unpack
 
 
 def test_sequencefile_keys_and_text_survive(spark, tmp_path):
@@ -29,6 +29,26 @@ def test_sequencefile_keys_and_text_survive(spark, tmp_path):
         == small
 
 
+def test_records_travel_in_blocks_of_limited_size():
+    # Made-up records: many short ones, no text, and words longer than a block.
+    records = [(i, f"w{i}\t2000\t1") for i in range(200_000)]
+    records += [(-1, None), (2 ** 40, ""), (7, "x" * BLOCK_SIZE), (8, "שלום\n" * BLOCK_SIZE)]
+    blocks = [[row for batch in unpack(block) for row in zip(*batch.to_pydict().values())]
+              for block, in record_blocks(records)]
+    assert [row for block in blocks for row in block] == records
+    assert 4 < len(blocks) < 20
+    assert all(sum(len(v or "") for _, v in block[:-1]) < BLOCK_SIZE for block in blocks)
+    assert list(record_blocks([])) == []
+
+
+def test_other_keys_and_values_are_read(spark, tmp_path):
+    for i, (record, row) in enumerate([(("x", "a"), (0, "a")), ((1, 5), (1, "5")),
+                                       ((None, "a"), (0, "a")), ((1, None), (1, None))]):
+        path = str(tmp_path / str(i))
+        spark.sparkContext.parallelize([record], 1).saveAsSequenceFile(path)
+        assert [tuple(r) for r in read_sequencefile(spark, path).collect()] == [row]
+
+
 def test_build_from_delivered_corpora(spark, tmp_path):
     folder = write_corpus(spark, str(tmp_path / "corpus"), {1: GRAM1, 2: GRAM2, 3: GRAM3})
     expected = sorted(model_of_folder(spark, folder).collect())

@@ -53,6 +53,37 @@ def test_model_by_first_word_reads_back_every_word(spark, tmp_path):
     assert publish.read_published_model(spark, root).count() == 1
 
 
+def test_many_first_words_are_listed_and_read_by_few_tasks(spark, tmp_path):
+    # Made-up first words, one of them missing.
+    rows = [(w, "a", "b", 0.5, 1) for w in [None, "", *map(str, range(40))]]
+    df = spark.createDataFrame(rows, "w1 string, w2 string, w3 string, prob double, rank int")
+    root, size = str(tmp_path / "published"), "spark.sql.files.maxPartitionBytes"
+    folder = publish.publish_model_by_first_word(spark, df, root)
+    groups = [name for name in storage.list_names(spark, folder) if "=" in name]
+    assert len(groups) < len(rows) and all(name.startswith("w1_group=") for name in groups)
+    assert sum(len(storage.list_names(spark, f"{folder}/{name}")) for name in groups) == len(rows)
+    before = spark.conf.get(size)
+    spark.conf.set(size, "4m")  # by itself, Spark would now plan a task for every file
+    try:
+        back = publish.read_published_model(spark, root).select(*df.columns)
+        assert back.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    finally:
+        spark.conf.set(size, before)
+    assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
+
+
+def test_a_model_published_without_groups_is_still_read(spark, tmp_path):
+    # Made-up model rows.
+    df = spark.createDataFrame([("x", "y", "z", 0.5, 1), ("a", "b", "c", 0.25, 1)],
+                               "w1 string, w2 string, w3 string, prob double, rank int")
+    root = str(tmp_path / "published")
+    name = publish.first_word_folder(df.w1).alias("w1_folder")
+    storage.publish_version(spark, root, lambda folder: df.select("*", name).write.partitionBy(
+        "w1_folder").parquet(folder))
+    assert [r.w3 for r in publish.lookup_first_word(spark, root, "x").collect()] == ["z"]
+    assert publish.read_published_model(spark, root).count() == 2
+
+
 class Stop(Exception):
     pass
 

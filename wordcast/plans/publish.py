@@ -9,6 +9,10 @@ word, so each distinct word still gets its own folder.  The exact ``w1`` is
 also stored as a data column, so the table reads back with every word
 unchanged.
 
+A large vocabulary means very many small folders.  They lie in groups, by the
+start of their names, so that a task lists a whole group of them; and a task
+that reads the table takes many of their files.
+
 Every rewrite is a new published version (see ``wordcast.sources.storage``),
 so readers switch from the old table to the new one at once.
 """
@@ -26,8 +30,12 @@ from wordcast.session import new_work_dir
 from wordcast.sources import storage
 
 FOLDER_COLUMN = "w1_folder"
+GROUP_COLUMN = "w1_group"
+# Two hexadecimal digits, so 256 groups.
+GROUP_LENGTH = 2
 
-PUBLISHED_MODEL = StructType(list(schemas.MODEL.fields) + [StructField(FOLDER_COLUMN, StringType())])
+PUBLISHED_MODEL = StructType(list(schemas.MODEL.fields) + [
+    StructField(GROUP_COLUMN, StringType()), StructField(FOLDER_COLUMN, StringType())])
 
 
 def first_word_folder(w1: Column) -> Column:
@@ -39,13 +47,14 @@ def publish_model_by_first_word(spark: SparkSession, model: DataFrame, root: str
     """Write ``model`` as a new version partitioned by first word and publish it."""
     rows = model.select("w1", "w2", "w3", "prob", "rank",
                         first_word_folder(F.col("w1")).alias(FOLDER_COLUMN))
+    rows = rows.withColumn(GROUP_COLUMN, F.left(FOLDER_COLUMN, F.lit(GROUP_LENGTH)))
 
     def write(folder: str) -> None:
         # Range-partition on (folder, w2): small folders share a task and get
         # one file each, while a hot first word is split over several tasks by
         # w2 ranges instead of landing in one.
         (rows.repartitionByRange(FOLDER_COLUMN, "w2")
-         .write.partitionBy(FOLDER_COLUMN).parquet(folder))
+         .write.partitionBy(GROUP_COLUMN, FOLDER_COLUMN).parquet(folder))
 
     return storage.publish_version(spark, root, write)
 
@@ -55,7 +64,7 @@ def read_published_model(spark: SparkSession, root: str) -> DataFrame:
     folder = storage.latest_version(spark, root)
     if folder is None:
         return spark.createDataFrame([], schemas.MODEL)
-    return spark.read.schema(PUBLISHED_MODEL).parquet(folder)
+    return storage.in_fewer_tasks(spark.read.schema(PUBLISHED_MODEL).parquet(folder))
 
 
 def lookup_first_word(spark: SparkSession, root: str, w1: str) -> DataFrame:

@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 VERSIONS = "versions"
 PUBLISHED = "published"
+# Bytes of stored files for a task to read.
+TASK_SIZE = 128 << 20
 
 
 def _fs(spark: SparkSession, path: str):
@@ -55,6 +57,18 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return int(fs.getContentSummary(p).getLength())
 
 
+def in_fewer_tasks(stored: DataFrame) -> DataFrame:
+    """A stored table of many small files, read by as many tasks as its size calls for.
+
+    Spark counts opening a file as reading 4 MB, so that it would plan a task
+    for every few files.  Here there are as many tasks as after a shuffle, and
+    more if the table is so large that they would read over TASK_SIZE each.
+    """
+    size = int(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    shuffled = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stored.coalesce(max(shuffled, size // TASK_SIZE))
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file; fails if it already exists."""
     fs, p = _fs(spark, path)

@@ -10,7 +10,9 @@ from wordcast.plans.counting import word_counts
 from wordcast.sources import text_tables
 from wordcast.plans.build import build_model_from_delivered
 from wordcast.plans.model import model_of_folder
-from wordcast.sources.sequencefile import BLOCK_SIZE, read_sequencefile, record_blocks, unpack
+from wordcast.sources.corpus import line_check, read_corpora
+from wordcast.sources.sequencefile import (BLOCK_SIZE, import_corpora, read_sequencefile,
+                                           record_blocks, unpack)
 
 
 def test_sequencefile_keys_and_text_survive(spark, tmp_path):
@@ -64,6 +66,31 @@ def test_build_from_delivered_corpora(spark, tmp_path):
         assert sorted(built.collect()) == expected and len(expected) == 6
 
 
+def test_lines_are_counted_while_a_corpus_is_copied(spark, tmp_path):
+    schema = "key long, value string"
+    for kind in ("text", "sequence"):
+        # Made-up lines, some of them unreadable; one corpus is empty.
+        lines = {1: ["a\t2000\t1", "", "a\t2000", "a\t2000\tmany"], 2: ["a b\t2000\t2"] * 3,
+                 3: [] if kind == "text" else ["a b c"]}
+        paths = [str(tmp_path / kind / f"gram{n}") for n in lines]
+        for n, path in zip(lines, paths):
+            rows = spark.sparkContext.parallelize(list(enumerate(lines[n])), 2)
+            if kind == "text":
+                spark.createDataFrame(rows, schema).select("value").write.text(path)
+            else:
+                rows.saveAsSequenceFile(path)
+        root = str(tmp_path / f"{kind}-copies")
+        tables = import_corpora(spark, paths, kind, root)
+        assert tables.line_counts == ((1, 4, 3), (2, 3, 0), (3, len(lines[3]), len(lines[3])))
+        corpora = read_corpora(spark, tables)
+        checked = line_check(corpora, tables.line_counts)
+        assert checked.inputFiles() == []
+        assert sorted(checked.collect()) == sorted(line_check(corpora).collect())
+        # Copies made before are not counted again, so the check has to read them.
+        again = import_corpora(spark, paths, kind, root)
+        assert again.gram1 == tables.gram1 and again.line_counts == ()
+
+
 def test_word_table_lines(spark, tmp_path):
     folder = write_corpus(spark, str(tmp_path / "corpus"), {1: GRAM1, 2: GRAM2, 3: GRAM3})
     out = str(tmp_path / "words")

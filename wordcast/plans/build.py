build_model_from_delivered_corpora: count lines while copying the corpora

Symptom: The build read every delivered line three times: to copy it to Parquet, to count good and bad lines, and to count words.
Evidence: The line check had a scan stage of its own over all 570,751 lines; the query read 3,163,886 rows in all, including the sequence files made for the run.
Fix: Lines and bad lines are now observed in the write that copies them. That job has no shuffle, so each task counts once even if it runs again. The check still reads the lines if a copy from an earlier run is reused.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1725 -> 1723 s, shuffle 0.88 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 5.55 -> 4.63 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 126 -> 126 MB; at 6 GB of input CPU 7028 -> 4478 s, shuffle 5.17 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 32.78 -> 27.35 GB, longest task 38 -> 39 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 1725 -> 1023 s, shuffle 0.88 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 5.54 -> 4.63 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 126 -> 126 MB.

@@ -34,7 +34,8 @@ def write_model_build(spark: SparkSession, tables: CorpusTables, out_root: str,
     """
     root = out_root.rstrip("/")
     check_folder, _ = storage.ensure_stage(
-        spark, f"{root}/line_check", lambda: line_check(read_corpora(spark, tables)),
+        spark, f"{root}/line_check",
+        lambda: line_check(read_corpora(spark, tables), tables.line_counts),
         lambda df, folder: df.coalesce(1).write.parquet(folder))
     for row in spark.read.parquet(check_folder).orderBy("n").collect():
         LOG.info("corpus %d: %d lines, %d skipped as unreadable", row.n, row.lines, row.bad)

@@ -13,6 +13,7 @@ adds no shuffle and bad lines are sorted out where they are read.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,13 +30,17 @@ REASON_COUNT = "count"      # the third field is not a 64-bit integer
 
 @dataclass(frozen=True)
 class CorpusTables:
-    """Locations of the corpus tables, one Parquet table per corpus."""
+    """Locations of the corpus tables, one Parquet table per corpus.
+
+    ``line_counts`` has ``(n, lines, bad)`` of each corpus if they are known.
+    """
 
     gram1: str
     gram2: str
     gram3: str
     requests: str | None = None
     documents: str | None = None
+    line_counts: tuple[tuple[int, int, int], ...] = ()
 
     @classmethod
     def in_folder(cls, folder: str) -> "CorpusTables":
@@ -131,13 +136,21 @@ def read_records(spark: SparkSession, path: str, n: int, strict: bool = False) -
     return parse_lines(read_corpus_lines(spark, path), n, strict=strict)
 
 
-def line_check(lines_by_corpus: DataFrame) -> DataFrame:
+def line_counts() -> list[Column]:
+    """Totals over corpus lines: how many there are and how many are bad."""
+    return [F.count(F.lit(1)).alias("lines"), F.count(line_problem(F.col("value"))).alias("bad")]
+
+
+def line_check(lines_by_corpus: DataFrame,
+               known: Sequence[tuple[int, int, int]] = ()) -> DataFrame:
     """Per corpus (n = 1, 2, 3): number of lines, bad lines, and whether it passed.
 
-    An empty corpus has a row too: no lines, none of them bad.
+    An empty corpus has a row too: no lines, none of them bad.  Where the counts
+    ``(n, lines, bad)`` are ``known``, the lines are not read.
     """
-    counted = lines_by_corpus.groupBy("n").agg(
-        F.count(F.lit(1)).alias("lines"), F.count(line_problem(F.col("value"))).alias("bad"))
-    corpora = lines_by_corpus.sparkSession.range(1, 4).select(F.col("id").cast("int").alias("n"))
+    spark = lines_by_corpus.sparkSession
+    counted = (spark.createDataFrame(known, "n int, lines long, bad long") if known
+               else lines_by_corpus.groupBy("n").agg(*line_counts()))
+    corpora = spark.range(1, 4).select(F.col("id").cast("int").alias("n"))
     return (corpora.join(counted, "n", "left").fillna(0, ["lines", "bad"])
             .withColumn("passed", F.col("bad") == 0).select("n", "lines", "bad", "passed"))

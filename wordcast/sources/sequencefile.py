@@ -11,12 +11,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wordcast import schemas
 from wordcast.sources import storage
-from wordcast.sources.corpus import CorpusTables
+from wordcast.sources.corpus import CorpusTables, line_counts
 from wordcast.sources.text_tables import read_lines
 
 
@@ -90,9 +90,19 @@ def import_corpora(spark: SparkSession, paths: list[str], kind: str, root: str)
     """Copy the delivered 1-, 2- and 3-gram corpora to Parquet tables under ``root``.
 
     ``kind`` is one of READERS.  A corpus that was copied whole before is not
-    copied again.
+    copied again.  Lines and bad lines are counted while they are copied, unless
+    a corpus was there before.  A copy has no shuffle, and of such a job Spark
+    counts every task once, however often it runs.
     """
-    tables = [storage.ensure_stage(
-        spark, f"{root.rstrip('/')}/gram{n}", lambda path=path: READERS[kind](spark, path),
-        lambda df, folder: df.write.parquet(folder))[0] for n, path in enumerate(paths, 1)]
-    return CorpusTables(*tables)
+    folders, counts = [], []
+    for n, path in enumerate(paths, 1):
+        totals = Observation()
+        folder, copied = storage.ensure_stage(
+            spark, f"{root.rstrip('/')}/gram{n}",
+            lambda path=path, totals=totals: READERS[kind](spark, path).observe(
+                totals, *line_counts()),
+            lambda df, target: df.write.parquet(target))
+        folders.append(folder)
+        if copied:
+            counts.append((n, totals.get["lines"], totals.get["bad"]))
+    return CorpusTables(*folders, line_counts=tuple(counts) if len(counts) == len(paths) else ())

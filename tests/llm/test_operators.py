@@ -7,9 +7,11 @@ import hashlib
 import math
 import os
 import random
+import re
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from wordcast.llm import (chat, decontamination, html_text, line_frequency, mixing, placement,
                           simhash, token_counts, toxicity, warc)
@@ -102,6 +104,35 @@ def test_repeated_words_match_a_plain_count():
         assert line_frequency.repeated_words(text) == len(inside)
 
 
+def test_lines_are_measured_without_a_search_for_each_word(spark, capsys):
+    # Made-up texts with odd white space, one-word, empty and long lines.
+    texts = [None, "", "\n\n  \n", " A\t\tb  c\r\n\x0b12 3x\x0c \n\u00a0 \u05e9", "\u0391\u03a3 7\n\u0391\u03a3.",
+             "one\ntwo words\n", "a b c d e f g h i j k l m\r\n \r a"]
+
+    def hashed(*parts):
+        seed = 42
+        for part in parts:
+            data = part.encode() if isinstance(part, str) else part.to_bytes(
+                4, "little", signed=True)
+            seed = xxhash.xxh64(data, seed=seed).intdigest()
+        return seed - (seed >> 63 << 64)
+
+    def plain(line):
+        line = re.sub("[0-9]+", "0", re.sub(r"\s+", " ", line.lower(), flags=re.ASCII)).strip(" ")
+        parts = line.split(" ") if line else []
+        some = min(5, max(1, len(parts) // 2))
+        return (hashed(line), hashed(5, " ".join(parts[:some])),
+                hashed(-5, " ".join(parts[-some:])), len(parts))
+
+    df = spark.createDataFrame([(text,) for text in texts], "text string").select(
+        line_frequency.measured_lines(F.col("text")).alias("lines"))
+    found = [row.lines and [tuple(line) for line in row.lines] for row in df.collect()]
+    assert found == [None if text is None else [*map(plain, text.split("\n"))] for text in texts]
+    capsys.readouterr()
+    df.explain()
+    assert "regexp_extract_all" not in capsys.readouterr().out
+
+
 def test_lines_shared_by_many_documents_are_removed(spark):
     rng = random.Random(4)
     menu = "home about contact"

op6_line_frequency: count the words of a line once, without patterns

Symptom: Measuring documents took most of the CPU of the quality rules: 439 JVM CPU seconds per GB.
Evidence: The stage that measures lines used 32 of about 45 JVM CPU seconds. Each line was searched three times with a regular expression that collects every match only to count them.
Fix: Words are counted once per line from its length with and without spaces, which are single after normalising; both line ends use that count. Hashes and counts stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 517 -> 477 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 33 -> 33 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3266 -> 2237 s, shuffle 3.70 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 8.91 -> 8.91 GB, longest task 72 -> 49 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 0.6 GB of input CPU 352 -> 287 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -85,9 +85,15 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(normalised(line))
 
 
-def _end(line: Column, words: int) -> Column:
+def _words(line: Column) -> Column:
+    """Words of a normalised line: one more than its spaces, as these are single."""
+    letters = F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
+    return F.when(line == "", 0).otherwise(F.octet_length(line) - letters + 1)
+
+
+def _end(line: Column, line_words: Column, words: int) -> Column:
     """Hash of the first (or, if negative, last) words of a line, at most half of it."""
-    half = F.greatest(F.lit(1), F.floor((F.regexp_count(line, F.lit(" ")) + 1) / 2)).cast("int")
+    half = F.greatest(F.lit(1), F.floor(line_words / 2)).cast("int")
     number = F.least(half, F.lit(abs(words))) * (1 if words > 0 else -1)
     return F.xxhash64(F.lit(words), F.call_function("substring_index", line, F.lit(" "), number))
 
@@ -96,15 +102,21 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
+def measured_lines(text: Column) -> Column:
+    """Each line of a text as (hash, head, tail, words)."""
+    lines = F.transform(F.transform(_lines(text), normalised), lambda line: F.struct(
+        line.alias("line"), _words(line).alias("words")))
+    return F.transform(lines, lambda x: F.struct(
+        F.xxhash64(x.line).alias("hash"), _end(x.line, x.words, WINDOW).alias("head"),
+        _end(x.line, x.words, -WINDOW).alias("tail"), x.words.alias("words")))
+
+
 def measure(docs: DataFrame) -> DataFrame:
     """One narrow row per document: key, figures, and its lines as (hash, head, tail, words)."""
-    line = F.transform(F.transform(_lines(F.col("text")), normalised), lambda x: F.struct(
-        F.xxhash64(x).alias("hash"), _end(x, WINDOW).alias("head"), _end(x, -WINDOW).alias("tail"),
-        F.regexp_count(x, F.lit(r"\S+")).alias("words")))
     return stored(
         with_row_key(docs).select(
             *ROW_KEY, "doc_id", F.col("source").alias("host"),
-            F.xxhash64("text").alias("text_hash"), line.alias("lines"),
+            F.xxhash64("text").alias("text_hash"), measured_lines(F.col("text")).alias("lines"),
             figures(F.col("text")).alias("figures"))
         .select(*ROW_KEY, "doc_id", "host", "text_hash", "lines", "figures.*"), "quality-figures")
 

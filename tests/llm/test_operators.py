@@ -104,10 +104,27 @@ def test_repeated_words_match_a_plain_count():
         assert line_frequency.repeated_words(text) == len(inside)
 
 
+def test_windows_are_numbered_alike_for_small_and_large_vocabularies(monkeypatch):
+    rng = random.Random(6)
+    steps = []
+    numbered = line_frequency._numbered
+    monkeypatch.setattr(line_frequency, "_numbered",
+                        lambda *pair: steps.append(1) or numbered(*pair))
+    for size in (3, 6000, 7000):
+        text = [b"%d" % i for i in range(size)] * 2 + [b"%d" % rng.randrange(3) for _ in range(50)]
+        windows = [tuple(text[i:i + 5]) for i in range(len(text) - 4)]
+        counts = collections.Counter(windows)
+        inside = {i + j for i, w in enumerate(windows) if counts[w] > 1 for j in range(5)}
+        steps.clear()
+        assert line_frequency.repeated_words(text) == len(inside)
+        # Only numbers that would not fit into 64 bits are made in steps.
+        assert bool(steps) == (size == 7000)
+
+
 def test_lines_are_measured_without_a_search_for_each_word(spark, capsys):
     # Made-up texts with odd white space, one-word, empty and long lines.
-    texts = [None, "", "\n\n  \n", " A\t\tb  c\r\n\x0b12 3x\x0c \n\u00a0 \u05e9", "\u0391\u03a3 7\n\u0391\u03a3.",
-             "one\ntwo words\n", "a b c d e f g h i j k l m\r\n \r a"]
+    texts = [None, "", "\n\n  \n", " A\t\tb  c\r\n\x0b12 3x\x0c \n\u00a0 \u05e9",
+             "\u0391\u03a3 7\n\u0391\u03a3.", "one\ntwo words\n", "a b c d e f g h i j k l m\r\n \r a"]
 
     def hashed(*parts):
         seed = 42

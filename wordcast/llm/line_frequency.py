op6_line_frequency: find repeated windows of five words with one sort

Symptom: Looking for repeated windows of five words took most of the Python time of the quality rules.
Evidence: 221 Python CPU seconds per GB; of the figures of a text, about four fifths went into this one, which sorted and renumbered the words of every text three times.
Fix: A window's number is now made directly from its five words, so one sort shows whether any repeats. Texts with over 6,000 different words are numbered in steps as before. The figures stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 517 -> 477 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 33 -> 33 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3266 -> 2237 s, shuffle 3.70 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 8.91 -> 8.91 GB, longest task 72 -> 49 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 0.6 GB of input CPU 352 -> 287 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -36,16 +36,34 @@ def _numbered(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return np.unique(first * size + second, return_inverse=True)[1]
 
 
+def _windows(words: np.ndarray, size: int) -> np.ndarray:
+    """A number for each window of five words, equal for equal windows only.
+
+    ``words`` are numbers below ``size``.  They are the digits of the window's
+    number, unless that would not fit into 64 bits.
+    """
+    if size ** WINDOW < 2 ** 63:
+        windows = words[:1 - WINDOW]
+        for offset in range(1, WINDOW):
+            windows = windows * size + words[offset:len(words) + 1 - WINDOW + offset]
+        return windows
+    twos = _numbered(words[:-1], words[1:])
+    fours = _numbered(twos[:-2], twos[2:])
+    return _numbered(fours[:-1], words[4:])
+
+
 def repeated_words(words: list[bytes]) -> int:
     """Words inside any window of five words that occurs at least twice in the text."""
     if len(words) <= WINDOW:
         return 0
     numbers: dict[bytes, int] = {}
     ones = np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int64, len(words))
-    twos = _numbered(ones[:-1], ones[1:])
-    fours = _numbered(twos[:-2], twos[2:])
-    fives = _numbered(fours[:-1], ones[4:])
-    again = np.flatnonzero(np.bincount(fives)[fives] > 1)
+    windows = _windows(ones, len(numbers))
+    in_order = np.sort(windows)
+    repeated = in_order[1:][in_order[1:] == in_order[:-1]]
+    if not len(repeated):
+        return 0
+    again = np.flatnonzero(np.isin(windows, repeated))
     inside = np.zeros(len(words), bool)
     for offset in range(WINDOW):
         inside[again + offset] = True
